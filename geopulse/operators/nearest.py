@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-UNROLL_LIMIT = 96
+UNROLL_LIMIT = 64
 CHUNK_SIZE = 2048
 
 TOWN_FIELDS = ("city_id", "city", "lat", "lon", "timezone")
@@ -46,17 +46,19 @@ def _town_array(cities: DataFrame) -> Column:
 def _unrolled_nearest(base: DataFrame, cities: DataFrame, lat: str, lon: str) -> DataFrame:
     """Arg-min over a small, size-checked town table inlined as literals.
 
-    The dot product of unit vectors is monotonic in great-circle distance and needs no
-    trigonometry per town, so the nearest centre costs five multiply-adds per town in
-    generated code. Towns are sorted by id and the winner is the lowest id whose dot product
-    is within 1e-9 km (in distance) of the best one, so exact ties - equidistant centres -
-    go to the lower id, as they do under "least rounded distance, then lower id". Only the
-    winner's haversine distance is then computed and rounded to 6 decimals.
+    Per town the distance comes from the chord between unit vectors (no per-town
+    trigonometry besides one ``asin``), is rounded to whole micro-kilometres (6 decimals) and
+    packed with the town's position in the id-sorted list into one ``bigint``:
+    ``rounded_km * 1e6 * SLOTS + position``. The smallest key is then "least rounded distance,
+    ties to the lower id", the ranking rule, and one ``least`` over plain longs finds it.
+    The single key column keeps the plan small: later filters and projections only ever
+    copy one expression, never a cascade of intermediate ones.
     """
     towns = sorted(
         (r["city_id"], r["city"], r["timezone"], r["lat"], r["lon"])
         for r in cities.select(*TOWN_FIELDS).collect()
     )
+    slots = UNROLL_LIMIT
     rlat, rlon = F.radians(F.col(lat)), F.radians(F.col(lon))
     pre = (
         base.withColumn("__x", F.cos(rlat) * F.cos(rlon))
@@ -64,36 +66,32 @@ def _unrolled_nearest(base: DataFrame, cities: DataFrame, lat: str, lon: str) ->
         .withColumn("__z", F.sin(rlat))
     )
 
-    def dot(t) -> Column:
+    def key(i: int, t) -> Column:
         p1, l1 = math.radians(t[3]), math.radians(t[4])
         x, y, z = math.cos(p1) * math.cos(l1), math.cos(p1) * math.sin(l1), math.sin(p1)
-        return F.col("__x") * F.lit(x) + F.col("__y") * F.lit(y) + F.col("__z") * F.lit(z)
-
-    dots = [dot(t) for t in towns]
-    best_dot = dots[0] if len(dots) == 1 else F.greatest(*dots)
-    # cos(d/R) falls by about sin(d/R) * dd/R; allow dd = 1e-9 km plus rounding noise.
-    slack = F.lit(1e-9 / EARTH_RADIUS_KM) * F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - F.col("__dmax") * F.col("__dmax"))) + F.lit(1e-15)
-    cut = F.col("__dmax") - slack
-    first = F.least(*[F.when(d >= F.col("__cut"), F.lit(i)) for i, d in enumerate(dots)]) if len(dots) > 1 else F.lit(0)
-    lats = F.array(*[F.lit(t[3]) for t in towns])
-    lons = F.array(*[F.lit(t[4]) for t in towns])
+        dx, dy, dz = F.lit(x) - F.col("__x"), F.lit(y) - F.col("__y"), F.lit(z) - F.col("__z")
+        half_chord = F.least(F.lit(1.0), F.sqrt(dx * dx + dy * dy + dz * dz) * F.lit(0.5))
+        micro_km = F.floor(F.asin(half_chord) * F.lit(2.0 * EARTH_RADIUS_KM * 1e6) + F.lit(0.5))
+        return micro_km * F.lit(slots) + F.lit(i)
+
+    keys = [key(i, t) for i, t in enumerate(towns)]
+    best = keys[0] if len(keys) == 1 else F.least(*keys)
+    pos = F.pmod(F.col("__key"), F.lit(slots)).cast("int")
     names = F.array(*[F.lit(t[1]) for t in towns])
     zones = F.array(*[F.lit(t[2]) for t in towns])
     ids = F.array(*[F.lit(t[0]) for t in towns])
-    w = F.col("__w")
-    km = F.round(haversine_km(F.col(lat), F.col(lon), F.get(lats, w), F.get(lons, w)), 6)
     return (
-        pre.withColumn("__dmax", best_dot)
-        .withColumn("__cut", cut)
-        .withColumn("__w", first)
+        pre.withColumn("__key", best)
         .withColumn(
             "__nearest",
             F.struct(
-                km.alias("distance_km"), F.get(ids, w).cast("int").alias("city_id"),
-                F.get(names, w).alias("city"), F.get(zones, w).alias("timezone"),
+                (F.floor(F.col("__key") / F.lit(slots)) / F.lit(1e6)).alias("distance_km"),
+                F.get(ids, pos).cast("int").alias("city_id"),
+                F.get(names, pos).alias("city"),
+                F.get(zones, pos).alias("timezone"),
             ),
         )
-        .drop("__x", "__y", "__z", "__dmax", "__cut", "__w")
+        .drop("__x", "__y", "__z", "__key")
     )
 
 
