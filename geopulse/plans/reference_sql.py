@@ -451,6 +451,60 @@ s AS (SELECT message_id, min(message_from) AS sender FROM ev
 SELECT r.message_id, s.sender, r.reactions, r.reactors, r.likes FROM r LEFT JOIN s USING (message_id)"""
 
 
+LOAD_CITY_DIMENSION_SQL = _with(_TOWNS) + """
+SELECT city_id, city, tlat AS lat, tlon AS lon, timezone FROM towns"""
+
+TRAILING_WINDOW_EVENTS_SQL = _with(_EVENTS) + f"""
+SELECT date, event_type, coalesce(message_from, subscriber) AS actor, message_to, subscription_channel, ts, lat, lon
+FROM ev WHERE {_window('2022-03-31', 31)}"""
+
+DAILY_EVENT_COUNTS_SQL = _with(_EVENTS) + """
+SELECT CAST(ts AS DATE) AS day, event_type, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS BIGINT) AS positioned,
+       CAST(count(DISTINCT coalesce(message_from, reaction_from, subscriber)) AS BIGINT) AS distinct_actors
+FROM ev GROUP BY ALL"""
+
+LATE_ARRIVAL_STATS_SQL = _with(_EVENTS) + """
+SELECT date, CAST(date - CAST(ts AS DATE) AS INTEGER) AS delay_days, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE event_type = 'message') AS BIGINT) AS messages
+FROM ev WHERE ts IS NOT NULL GROUP BY ALL"""
+
+EVENT_QUALITY_REPORT_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY event, event_type, lat, lon ORDER BY date) AS copy_no FROM geo_events
+)
+SELECT date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE event.datetime IS NULL) AS BIGINT) AS no_time,
+       CAST(count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS BIGINT) AS no_position,
+       CAST(count(*) FILTER (WHERE (event_type = 'message' AND event.message_from IS NULL)
+                              OR (event_type = 'reaction' AND event.reaction_from IS NULL)
+                              OR (event_type = 'subscription' AND event."user" IS NULL)) AS BIGINT) AS no_actor,
+       CAST(count(*) FILTER (WHERE CAST(TRY_CAST(event.datetime AS TIMESTAMP) AS DATE) < date) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE copy_no > 1) AS BIGINT) AS repeats,
+       CAST(count(*) FILTER (WHERE event_type = 'message' AND event.message_from = event.message_to) AS BIGINT)
+         AS self_messages
+FROM r GROUP BY date"""
+
+_KIND_ACTOR = """CASE event_type WHEN 'message' THEN message_from WHEN 'reaction' THEN reaction_from
+                       WHEN 'subscription' THEN subscriber END"""
+
+USER_ACTIVE_DAYS_SQL = _with(_EVENTS) + f"""
+SELECT {_KIND_ACTOR} AS user_id, CAST(count(DISTINCT CAST(ts AS DATE)) AS BIGINT) AS active_days,
+       min(CAST(ts AS DATE)) AS first_day, max(CAST(ts AS DATE)) AS last_day,
+       CAST(count(*) FILTER (WHERE event_type = 'message') AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE event_type = 'reaction') AS BIGINT) AS reactions,
+       CAST(count(*) FILTER (WHERE event_type = 'subscription') AS BIGINT) AS subscriptions
+FROM ev WHERE {_KIND_ACTOR} IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
+
+INACTIVE_USERS_SQL = _with(_EVENTS) + f"""
+SELECT * FROM (
+  SELECT {_KIND_ACTOR} AS user_id, max(CAST(ts AS DATE)) AS last_seen,
+         CAST(DATE '2022-04-02' - max(CAST(ts AS DATE)) AS INTEGER) AS idle_days, CAST(count(*) AS BIGINT) AS events
+  FROM ev WHERE {_KIND_ACTOR} IS NOT NULL AND ts IS NOT NULL AND CAST(ts AS DATE) <= DATE '2022-04-02'
+  GROUP BY 1)
+WHERE idle_days >= 14"""
+
+
 def all_queries() -> dict[str, str]:
     """Job name to reference SQL, for every constant above."""
     return {
