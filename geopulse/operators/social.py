@@ -90,6 +90,32 @@ def user_anchor(positions: DataFrame, cities: DataFrame) -> DataFrame:
     return located.groupBy("actor").agg(F.min(key).alias("__anchor"))
 
 
+def recommendation_candidates(events: DataFrame, radius_km: float = 1.0,
+                              history: DataFrame | None = None) -> DataFrame:
+    """``user_left, user_right, min_km, shared_channels``: pairs within ``radius_km`` at any
+    times that share a channel and never messaged each other."""
+    hist = history if history is not None else events
+    near = nearby_pairs(actor_positions(events), radius_km, "actor")
+    co = shared_channels(near.select("user_left", "user_right"), subscriptions(hist))
+    fresh = co.join(contact_keys(hist), ["user_left", "user_right"], "left_anti")
+    return fresh.join(near, ["user_left", "user_right"])
+
+
+def with_pair_zone(pairs: DataFrame, events: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add ``local_time, zone_id``: the town of the pair's row nearest any town centre (then the
+    latest, undated last, then the lower town id) and that row's local time there."""
+    anchors = user_anchor(actor_positions(events), cities)
+    la = anchors.select(F.col("actor").alias("user_left"), F.col("__anchor").alias("__a"))
+    ra = anchors.select(F.col("actor").alias("user_right"), F.col("__anchor").alias("__b"))
+    best = F.least(F.col("__a"), F.col("__b"))
+    return (
+        pairs.join(la, "user_left").join(ra, "user_right")
+        .withColumn("local_time", local_time(best["ts"], best["timezone"]))
+        .withColumn("zone_id", best["city"])
+        .drop("__a", "__b")
+    )
+
+
 def recommend_friends(
     events: DataFrame,
     cities: DataFrame,
@@ -103,21 +129,8 @@ def recommend_friends(
 
     ``history``, if given, is a longer event frame used for the channel and contact tests.
     """
-    hist = history if history is not None else events
-    positions = actor_positions(events)
-    near = nearby_pairs(positions, radius_km, "actor").select("user_left", "user_right")
-    co = shared_channels(near, subscriptions(hist)).select("user_left", "user_right")
-    fresh = co.join(contact_keys(hist), ["user_left", "user_right"], "left_anti")
-    anchors = user_anchor(positions, cities)
-    la = anchors.select(F.col("actor").alias("user_left"), F.col("__anchor").alias("__a"))
-    ra = anchors.select(F.col("actor").alias("user_right"), F.col("__anchor").alias("__b"))
-    paired = fresh.join(la, "user_left").join(ra, "user_right")
-    best = F.least(F.col("__a"), F.col("__b"))
+    fresh = recommendation_candidates(events, radius_km, history).select("user_left", "user_right")
     stamp = F.lit(processed_on).cast("date") if processed_on is not None else F.current_date()
-    return paired.select(
-        "user_left",
-        "user_right",
-        local_time(best["ts"], best["timezone"]).alias("local_time"),
-        best["city"].alias("zone_id"),
-        stamp.alias("processed_dttm"),
+    return with_pair_zone(fresh, events, cities).select(
+        "user_left", "user_right", "local_time", "zone_id", stamp.alias("processed_dttm")
     )

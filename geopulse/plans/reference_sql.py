@@ -505,6 +505,24 @@ SELECT * FROM (
 WHERE idle_days >= 14"""
 
 
+FRIEND_RECOMMENDATION_REASONS_SQL = (
+    "WITH recs AS (" + FRIEND_RECOMMENDATIONS_SQL + "),\n" + """
+ev2 AS (SELECT *, TRY_CAST(trim(event."user") AS BIGINT) AS subscriber FROM geo_events
+        WHERE date BETWEEN DATE '2022-03-31' - INTERVAL 30 DAY AND DATE '2022-03-31'),
+pts AS (SELECT DISTINCT coalesce(event.message_from, subscriber) AS actor, lat, lon FROM ev2
+        WHERE coalesce(event.message_from, subscriber) IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+subs AS (SELECT DISTINCT subscriber AS user_id, event.subscription_channel AS channel FROM ev2
+         WHERE event_type = 'subscription' AND subscriber IS NOT NULL AND event.subscription_channel IS NOT NULL)
+SELECT r.user_left, r.user_right,
+       (SELECT min(""" + _km("a.lat", "a.lon", "b.lat", "b.lon") + """) FROM pts a, pts b
+        WHERE a.actor = r.user_left AND b.actor = r.user_right) AS min_km,
+       (SELECT CAST(count(*) AS BIGINT) FROM subs a JOIN subs b ON a.channel = b.channel
+        WHERE a.user_id = r.user_left AND b.user_id = r.user_right) AS shared_channels,
+       r.zone_id, r.local_time
+FROM recs r"""
+)
+
+
 def all_queries() -> dict[str, str]:
     """Job name to reference SQL, for every constant above."""
     return {
