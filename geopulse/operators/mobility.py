@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geopulse.functions.time import local_time
-from geopulse.operators.timeline import running_sum, with_previous
+from geopulse.operators.timeline import runs
 
 
 def _epoch():
@@ -115,13 +115,13 @@ def visit_steps(located: DataFrame) -> DataFrame:
     """Each message with its visit number: a visit starts whenever the town differs from the
     previous message's (time, then town id order). Adds ``prev_city_id, prev_city, is_start,
     visit_no``."""
-    msgs = located.select("user_id", "ts", "city_id", "city")
-    order = ["ts", "city_id"]
-    steps = with_previous(msgs, ["user_id"], order, ["city_id", "city"])
-    steps = steps.withColumn(
-        "is_start", F.col("prev_city_id").isNull() | (F.col("prev_city_id") != F.col("city_id"))
+    msgs = located.select("user_id", "ts", "city_id", "city", F.struct("city_id", "city").alias("town"))
+    steps = runs(msgs, ["user_id"], ["ts", "city_id"], "town")
+    return steps.select(
+        "user_id", "ts", "city_id", "city",
+        F.col("prev_town.city_id").alias("prev_city_id"), F.col("prev_town.city").alias("prev_city"),
+        "is_start", F.col("run_no").alias("visit_no"),
     )
-    return running_sum(steps, ["user_id"], order, F.col("is_start"), "visit_no")
 
 
 def city_visits(located: DataFrame) -> DataFrame:

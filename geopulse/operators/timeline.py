@@ -88,3 +88,60 @@ def running_sum(
     )
     out = tagged.join(offsets, on=key + [SEG], how="left")
     return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__local", "__offset")
+
+
+def runs(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number the runs of equal ``value`` along each key's ``order``.
+
+    Adds ``prev_<value>`` (the previous row's value, NULL on a key's first row), ``is_start``
+    (the value differs from the previous row's) and ``run_no`` (1 for the first run). Rows
+    with equal order must carry equal values. One per-segment summary - first and last value
+    and the starts inside the segment - supplies everything that crosses a segment border,
+    so the scan costs a range shuffle, a local window and one small join.
+    """
+    key, order = list(key), list(order)
+    seg = segment(df, key, order, partitions)
+    local = Window.partitionBy(*key, SEG).orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = (
+        seg.withColumn("__rn", F.row_number().over(local))
+        .withColumn("__lag", F.lag(value).over(local))
+        .withColumn("__ls", F.when((F.col("__rn") > 1) & (F.col("__lag") != F.col(value)), 1).otherwise(0))
+        .withColumn("__lcum", F.sum("__ls").over(upto))
+    )
+    pos = F.struct(*[F.col(c) for c in order])
+    summary = seg.groupBy(*key, SEG).agg(
+        F.min_by(value, pos).alias("__head"), F.max_by(value, pos).alias("__tail"), F.sum("__ls").alias("__inner")
+    )
+    by_seg = Window.partitionBy(*key).orderBy(SEG)
+    summary = (
+        summary.withColumn("__prev_tail", F.lag("__tail").over(by_seg))
+        .withColumn(
+            "__first",
+            F.when(F.col("__prev_tail").isNull() | (F.col("__prev_tail") != F.col("__head")), 1).otherwise(0),
+        )
+        .withColumn(
+            "__offset",
+            F.coalesce(
+                F.sum(F.col("__inner") + F.col("__first")).over(
+                    by_seg.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select(*key, SEG, "__prev_tail", "__first", "__offset")
+    )
+    out = seg.join(summary, on=key + [SEG], how="left")
+    first = F.col("__rn") == 1
+    return out.select(
+        *[c for c in df.columns],
+        F.when(first, F.col("__prev_tail")).otherwise(F.col("__lag")).alias("prev_" + value),
+        F.when(first, F.col("__first") == 1).otherwise(F.col("__ls") == 1).alias("is_start"),
+        (F.col("__offset") + F.col("__first") + F.col("__lcum")).cast("bigint").alias("run_no"),
+    )

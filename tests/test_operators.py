@@ -79,3 +79,23 @@ def test_timeline_scan_matches_plain_window(spark):
     a = sorted((r["user_id"], r["t"], r["city_id"], r["prev_city_id"], r["n2"]) for r in got.collect())
     b = sorted((r["user_id"], r["t"], r["city_id"], r["p"], r["q"]) for r in plain.collect())
     assert a == b
+
+
+def test_runs_match_plain_window(spark):
+    from geopulse.operators.timeline import runs
+
+    rnd = random.Random(8)
+    rows = []
+    for i in range(4000):
+        user = 1 if i % 3 else rnd.randint(2, 30)
+        rows.append((user, rnd.randint(0, 900), rnd.choice([1, 1, 2, 3])))
+    df = spark.createDataFrame(rows, "user_id long, t long, v int").distinct()
+    got = runs(df, ["user_id"], ["t", "v"], "v", partitions=16)
+    w = Window.partitionBy("user_id").orderBy("t", "v")
+    flagged = df.select("*", F.lag("v").over(w).alias("p")).withColumn(
+        "s", (F.col("p").isNull() | (F.col("p") != F.col("v"))).cast("long")
+    )
+    plain = flagged.withColumn("n", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    a = sorted((r["user_id"], r["t"], r["v"], r["prev_v"], r["is_start"], r["run_no"]) for r in got.collect())
+    b = sorted((r["user_id"], r["t"], r["v"], r["p"], bool(r["s"]), r["n"]) for r in plain.collect())
+    assert a == b
