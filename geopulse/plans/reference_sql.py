@@ -523,6 +523,17 @@ FROM recs r"""
 )
 
 
+CHANNEL_OVERLAP_SQL = _with(_EVENTS) + """
+, subs AS (SELECT DISTINCT subscriber AS user_id, subscription_channel AS channel FROM ev
+           WHERE event_type = 'subscription' AND subscriber IS NOT NULL AND subscription_channel IS NOT NULL),
+size AS (SELECT channel, count(*) AS n FROM subs GROUP BY channel),
+shared AS (SELECT a.channel AS channel_a, b.channel AS channel_b, count(*) AS shared
+           FROM subs a JOIN subs b ON a.user_id = b.user_id AND a.channel < b.channel GROUP BY ALL)
+SELECT s.channel_a, s.channel_b, CAST(s.shared AS BIGINT) AS shared, s.shared / (x.n + y.n - s.shared) AS jaccard
+FROM shared s JOIN size x ON x.channel = s.channel_a JOIN size y ON y.channel = s.channel_b
+WHERE s.shared >= 3"""
+
+
 def all_queries() -> dict[str, str]:
     """Job name to reference SQL, for every constant above."""
     return {

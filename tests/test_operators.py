@@ -99,3 +99,23 @@ def test_runs_match_plain_window(spark):
     a = sorted((r["user_id"], r["t"], r["v"], r["prev_v"], r["is_start"], r["run_no"]) for r in got.collect())
     b = sorted((r["user_id"], r["t"], r["v"], r["p"], bool(r["s"]), r["n"]) for r in plain.collect())
     assert a == b
+
+
+def test_chunked_co_audience_equals_plain_self_join(spark):
+    from geopulse.plans.social import co_audience
+
+    rnd = random.Random(4)
+    rows = {(1, c) for c in range(60)}  # one subscriber of many channels
+    rows |= {(u, rnd.randint(0, 59)) for u in range(2, 80) for _ in range(4)}
+    subs = spark.createDataFrame(sorted(rows), "user_id long, channel long")
+    got = {(r["channel_a"], r["channel_b"]): r["shared"] for r in co_audience(subs, chunk=7).collect()}
+    by_user = {}
+    for u, c in rows:
+        by_user.setdefault(u, set()).add(c)
+    want = {}
+    for chans in by_user.values():
+        for a in chans:
+            for b in chans:
+                if a < b:
+                    want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
