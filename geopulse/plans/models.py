@@ -122,13 +122,27 @@ def fit_channel_factors(subs: DataFrame, rank: int = 16, reg: float = 0.05, alph
     return als.fit(data)
 
 
-def recommend_channels(model, subs: DataFrame, k: int = 5) -> DataFrame:
-    """``user_id, channel, score, rank``: top ``k`` channels per user that they do not follow."""
-    max_subs = subs.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(int(k + max_subs)).select(
-        F.col("u").cast("long").alias("user_id"), F.explode("recommendations").alias("rec")
-    ).select("user_id", F.col("rec.c").cast("long").alias("channel"), F.col("rec.rating").alias("score"))
-    fresh = recs.join(subs, ["user_id", "channel"], "left_anti")
+def recommend_channels(model, subs: DataFrame, k: int = 5, light_limit: int = 50) -> DataFrame:
+    """``user_id, channel, score, rank``: top ``k`` channels per user that they do not follow.
+
+    Candidates come from the model's blocked top-n scoring. A user needs ``k`` plus their own
+    subscription count of candidates to be sure of ``k`` new ones, so users are served in two
+    tiers: those with at most ``light_limit`` subscriptions get ``k + light_limit`` candidates,
+    and the few heavier subscribers get ``k`` plus the largest subscription count among them.
+    One heavy subscriber therefore never inflates everyone's candidate list."""
+    counts = subs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    users = counts.select(F.col("user_id").cast("int").alias("u"), "n")
+    light = users.where(F.col("n") <= light_limit)
+    heavy = users.where(F.col("n") > light_limit)
+    heavy_max = heavy.agg(F.max("n")).first()[0]
+    tiers = [model.recommendForUserSubset(light.select("u"), k + light_limit)]
+    if heavy_max is not None:
+        tiers.append(model.recommendForUserSubset(heavy.select("u"), int(k + heavy_max)))
+    recs = tiers[0] if len(tiers) == 1 else tiers[0].unionByName(tiers[1])
+    flat = recs.select(F.col("u").cast("long").alias("user_id"), F.explode("recommendations").alias("rec")).select(
+        "user_id", F.col("rec.c").cast("long").alias("channel"), F.col("rec.rating").alias("score")
+    )
+    fresh = flat.join(subs, ["user_id", "channel"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("channel"))
     return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

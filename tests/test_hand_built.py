@@ -184,3 +184,24 @@ def test_decimal_comma_and_bad_coordinate(spark):
     assert (ok["city_id"], ok["lat"], ok["lon"]) == (1, -30.5, 150.25)
     with pytest.raises(Exception):
         B.towns(spark, [("1", "Nowhere", "-95,0", "150,0", "Australia/Sydney")]).collect()
+
+
+def test_nearest_town_with_a_large_town_table(spark):
+    import random
+
+    from geopulse.sources.cities import RAW_CITY_SCHEMA, normalize_cities
+
+    rnd = random.Random(9)
+    towns = [(str(i), f"T{i}", f"{rnd.uniform(-40, -10):.4f}".replace(".", ","),
+              f"{rnd.uniform(115, 155):.4f}".replace(".", ","), "Australia/Sydney") for i in range(1, 301)]
+    # Two towns at the same centre: the tie must go to the lower id.
+    towns.append(("400", "Twin", towns[0][2], towns[0][3], "Australia/Perth"))
+    dim = normalize_cities(spark.createDataFrame(towns, RAW_CITY_SCHEMA))
+    centres = [(int(t[0]), float(t[2].replace(",", ".")), float(t[3].replace(",", "."))) for t in towns]
+    rows = [(i, rnd.uniform(-41, -9), rnd.uniform(114, 156)) for i in range(200)]
+    rows.append((999, centres[0][1], centres[0][2]))
+    pts = spark.createDataFrame(rows, "k int, lat double, lon double")
+    got = {r["k"]: (r["city_id"], r["distance_km"]) for r in nearest_city(pts, dim).collect()}
+    for k, lat, lon in rows:
+        best = min((round(haversine_km_py(lat, lon, a, b), 6), i) for i, a, b in centres)
+        assert got[k] == (best[1], best[0]), k
