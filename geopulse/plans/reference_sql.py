@@ -534,6 +534,52 @@ FROM shared s JOIN size x ON x.channel = s.channel_a JOIN size y ON y.channel =
 WHERE s.shared >= 3"""
 
 
+LOAD_EVENT_LOG_SQL = """
+WITH ok AS (
+  SELECT * FROM geo_events
+  WHERE event_type IN ('message', 'reaction', 'subscription')
+    AND (event.datetime IS NULL OR regexp_full_match(event.datetime, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?'))
+    AND (lat IS NULL OR lat BETWEEN -90 AND 90) AND (lon IS NULL OR lon BETWEEN -180 AND 180)
+    AND (event."user" IS NULL OR TRY_CAST(trim(event."user") AS BIGINT) IS NOT NULL)
+    AND (event.reaction_from IS NULL OR TRY_CAST(trim(event.reaction_from) AS BIGINT) IS NOT NULL)
+),
+one AS (SELECT event, event_type, lat, lon, min(date) AS landing_date FROM ok GROUP BY ALL)
+SELECT event_type, CAST(event.datetime AS TIMESTAMP) AS event_time, CAST(CAST(event.datetime AS TIMESTAMP) AS DATE) AS event_date,
+       landing_date,
+       CASE event_type WHEN 'message' THEN event.message_from
+                       WHEN 'reaction' THEN TRY_CAST(trim(event.reaction_from) AS BIGINT)
+                       WHEN 'subscription' THEN TRY_CAST(trim(event."user") AS BIGINT) END AS actor,
+       event.message_id AS message_id, event.message_to AS message_to, event.message_channel_to AS message_channel_to,
+       event.subscription_channel AS subscription_channel, event.reaction_type AS reaction_type,
+       event.message AS message, lat, lon
+FROM one"""
+
+
+def _user_mart_sql(end_date: str, depth: int) -> str:
+    return _with(
+        _TOWNS, _EVENTS,
+        f"""
+msgs AS (
+  SELECT rid, message_from AS user_id, ts, lat, lon FROM ev
+  WHERE event_type = 'message' AND message_from IS NOT NULL AND ts IS NOT NULL
+    AND lat IS NOT NULL AND lon IS NOT NULL AND {_window(end_date, depth)}
+)""",
+        _located("msgs"),
+    ).rstrip() + "," + _PRESENCE + "," + _STREAKS + "," + _homes(28) + "," + _CURRENT + """
+SELECT c.user_id, c.act_city, h.home_city FROM cur c LEFT JOIN homes h USING (user_id)"""
+
+
+USER_MART_CHANGES_SQL = (
+    "WITH o AS (" + _user_mart_sql("2022-03-24", 31) + "), n AS (" + _user_mart_sql("2022-03-31", 31) + """)
+SELECT coalesce(o.user_id, n.user_id) AS user_id,
+       CASE WHEN o.user_id IS NULL THEN 'new' WHEN n.user_id IS NULL THEN 'gone' ELSE 'moved' END AS change,
+       o.act_city AS old_act_city, n.act_city AS new_act_city, o.home_city AS old_home_city, n.home_city AS new_home_city
+FROM o FULL JOIN n ON o.user_id = n.user_id
+WHERE o.user_id IS NULL OR n.user_id IS NULL
+   OR o.act_city IS DISTINCT FROM n.act_city OR o.home_city IS DISTINCT FROM n.home_city"""
+)
+
+
 def all_queries() -> dict[str, str]:
     """Job name to reference SQL, for every constant above."""
     return {

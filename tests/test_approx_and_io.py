@@ -142,3 +142,25 @@ def test_clean_load_rejects_and_deduplicates(spark, scratch):
     assert len(got) == 1 and got[0]["landing_date"].isoformat() == "2022-03-01" and got[0]["actor"] == 1
     reasons = sorted(r["reject_reason"] for r in rejected.collect())
     assert reasons == ["bad datetime", "bad event_type", "bad user id", "lat out of range"]
+
+
+def test_recommendation_history_equals_independent_runs(spark, data_dir, scratch):
+    from functools import reduce
+
+    from geopulse.plans import incremental
+
+    root = os.path.join(data_dir, "sf0.01")
+    runs = incremental.weekly_run_dates("2022-03-06", "2022-03-20")
+    hist = incremental.recommendation_history_merge(spark, root, scratch, "2022-03-06", "2022-03-20", 7)
+    per_run = [
+        marts.friend_recommendations(spark, root, r, 7).select("user_left", "user_right", F.lit(r).alias("run"))
+        for r in runs
+    ]
+    expect = reduce(lambda a, b: a.unionByName(b), per_run).groupBy("user_left", "user_right").agg(
+        F.min("run").alias("first_run"), F.max("run").alias("last_run"), F.count(F.lit(1)).alias("runs")
+    )
+    a = sorted(tuple(r) for r in hist.select("user_left", "user_right", "first_run", "last_run", "runs").collect())
+    b = sorted(tuple(r) for r in expect.select("user_left", "user_right", "first_run", "last_run", "runs").collect())
+    assert a == b and a
+    again = incremental.recommendation_history_merge(spark, root, scratch, "2022-03-06", "2022-03-20", 7)
+    assert sorted(tuple(r) for r in again.select("user_left", "user_right", "first_run", "last_run", "runs").collect()) == a
