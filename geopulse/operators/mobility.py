@@ -47,12 +47,27 @@ def first_seen(located: DataFrame) -> DataFrame:
 
 
 def daily_presence(located: DataFrame) -> DataFrame:
-    """``user_id, city_id, city, day, messages, last_ts``: one row per user, town and UTC day."""
-    return located.groupBy("user_id", "city_id", "city", F.to_date("ts").alias("day")).agg(
+    """``user_id, city_id, city, timezone, day, messages, last_ts``: one row per user, town and
+    UTC day."""
+    return located.groupBy("user_id", "city_id", "city", "timezone", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.max("ts").alias("last_ts")
     )
 
 
+def current_city_from_presence(presence: DataFrame) -> DataFrame:
+    """:func:`current_city` from daily presence rows: the latest day-town's last message is the
+    latest message overall, so a job that already aggregates presence needs no second pass
+    over the messages."""
+    latest = F.max(F.struct("last_ts", "city_id", "city", "timezone")).alias("__l")
+    return presence.groupBy("user_id").agg(latest).select(
+        "user_id",
+        F.col("__l.city").alias("act_city"),
+        F.col("__l.city_id").alias("act_city_id"),
+        F.col("__l.last_ts").alias("last_ts"),
+        local_time(F.col("__l.last_ts"), F.col("__l.timezone")).alias("local_time"),
+    )
+
+
 def city_streaks(presence: DataFrame, min_days: int = 1) -> DataFrame:
     """Maximal runs of consecutive UTC days per user and town (gaps and islands).
 

@@ -107,7 +107,7 @@ def user_travel_km(spark: SparkSession, root: str) -> DataFrame:
 def _home_and_current(located: DataFrame, min_days: int) -> tuple[DataFrame, DataFrame]:
     presence = mobility.daily_presence(located)
     homes = mobility.home_city(mobility.city_streaks(presence, min_days), min_days)
-    return homes, mobility.current_city(located)
+    return homes, mobility.current_city_from_presence(presence)
 
 
 def home_population(spark: SparkSession, root: str, min_days: int = 28) -> DataFrame:

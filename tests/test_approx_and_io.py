@@ -128,6 +128,7 @@ def test_request_statuses(spark, data_dir):
 def test_clean_load_rejects_and_deduplicates(spark, scratch):
     import builders as B
 
+    # Made-up rows for the test, some deliberately malformed (bad time text, id, kind, latitude).
     rows = [
         B.message(1, "2022-03-01 10:00:00", "Alpha", to=2),
         B.message(1, "2022-03-01 10:00:00", "Alpha", to=2),
