@@ -146,10 +146,17 @@ def tourist_share(spark: SparkSession, root: str, min_days: int = 28) -> DataFra
     """Monthly messages per town split by senders living there, elsewhere, or nowhere known."""
     located = _located(spark, root)
     homes = mobility.home_city(mobility.city_streaks(mobility.daily_presence(located), min_days), min_days)
-    tagged = located.join(homes.select("user_id", "home_city"), "user_id", "left")
-    return tagged.groupBy(month_start("ts").alias("month"), "city").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("home_city") == F.col("city")).alias("residents"),
-        F.count_if(F.col("home_city") != F.col("city")).alias("visitors"),
-        F.count_if(F.col("home_city").isNull()).alias("homeless"),
+    # Pre-aggregate per sender first, so a prolific sender reaches the join as a few rows.
+    per_sender = located.groupBy(month_start("ts").alias("month"), "city", "user_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    tagged = per_sender.join(homes.select("user_id", "home_city"), "user_id", "left")
+    n = F.col("n")
+    return tagged.groupBy("month", "city").agg(
+        F.sum(n).alias("messages"),
+        F.sum(F.when(F.col("home_city") == F.col("city"), n).otherwise(0)).alias("residents"),
+        F.sum(F.when(F.col("home_city") != F.col("city"), n).otherwise(0)).alias("visitors"),
+        F.sum(F.when(F.col("home_city").isNull(), n).otherwise(0)).alias("homeless"),
+    ).select(
+        "month", "city", *[F.col(c).cast("bigint").alias(c) for c in ("messages", "residents", "visitors", "homeless")]
     )
