@@ -8,7 +8,6 @@ machine-local folder would not survive the loss of that machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,12 +56,3 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path.rstrip("/")), exist_ok=True)
