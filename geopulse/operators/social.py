@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.ids import pair_left, pair_right, sender_or_subscriber
 from geopulse.functions.time import local_time
 from geopulse.operators.nearest import nearest_city
-from geopulse.operators.proximity import nearby_pairs
+from geopulse.operators.proximity import nearby_actor_pairs
 
 
 def direct_messages(events: DataFrame) -> DataFrame:
@@ -92,13 +92,12 @@ def user_anchor(positions: DataFrame, cities: DataFrame) -> DataFrame:
 
 def recommendation_candidates(events: DataFrame, radius_km: float = 1.0,
                               history: DataFrame | None = None) -> DataFrame:
-    """``user_left, user_right, min_km, shared_channels``: pairs within ``radius_km`` at any
-    times that share a channel and never messaged each other."""
+    """``user_left, user_right, shared_channels``: pairs within ``radius_km`` at any times that
+    share a channel and never messaged each other."""
     hist = history if history is not None else events
-    near = nearby_pairs(actor_positions(events), radius_km, "actor")
-    co = shared_channels(near.select("user_left", "user_right"), subscriptions(hist))
-    fresh = co.join(contact_keys(hist), ["user_left", "user_right"], "left_anti")
-    return fresh.join(near, ["user_left", "user_right"])
+    near = nearby_actor_pairs(actor_positions(events), radius_km, "actor")
+    co = shared_channels(near, subscriptions(hist))
+    return co.join(contact_keys(hist), ["user_left", "user_right"], "left_anti")
 
 
 def with_pair_zone(pairs: DataFrame, events: DataFrame, cities: DataFrame) -> DataFrame:

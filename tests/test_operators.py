@@ -119,3 +119,18 @@ def test_chunked_co_audience_equals_plain_self_join(spark):
                 if a < b:
                     want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_two_level_existence_equals_brute_force(spark):
+    from geopulse.operators.proximity import nearby_actor_pairs
+
+    rnd = random.Random(21)
+    pts = []
+    for uid in range(150):
+        c = [(-33.87, 151.21), (-33.875, 151.215), (0.0, 179.9995), (0.0, -179.9995), (89.999, 10.0)][uid % 5]
+        for _ in range(rnd.randint(1, 6)):
+            pts.append((uid, min(90.0, c[0] + rnd.uniform(-0.012, 0.012)), ((c[1] + rnd.uniform(-0.015, 0.015) + 180) % 360) - 180))
+    for radius in (0.3, 1.0):
+        df = spark.createDataFrame(pts, "actor long, lat double, lon double")
+        got = {(r["user_left"], r["user_right"]) for r in nearby_actor_pairs(df, radius).collect()}
+        assert got == set(_brute(pts, radius))
