@@ -52,32 +52,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_rounds: int = 300) -> DataFrame:
     """``node, score``: PageRank over distinct directed edges ``src, dst``; nodes without
     out-edges spread their score evenly over all nodes. Stops when no score moves by more than
-    ``tol`` relative to itself."""
+    ``tol`` relative to itself. One aggregate per round yields both the convergence test and
+    the score held by nodes without out-edges, so each round costs one join, one grouped sum
+    and one small action."""
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = _persist(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    dangling_nodes = _persist(nodes.join(out_deg, nodes.node == out_deg.src, "left_anti").select("node"))
-    ranks = _persist(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    flagged = _persist(
+        nodes.join(out_deg, nodes.node == out_deg.src, "left").select("node", F.col("deg").isNull().alias("sink"))
+    )
+    ranks = _persist(flagged.select("node", "sink", F.lit(1.0 / n).alias("score")))
+    lost = ranks.where("sink").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        lost = dangling_nodes.join(ranks, "node").agg(F.sum("score")).first()[0] or 0.0
         contrib = links.join(ranks, links.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("w")).alias("inflow")
         )
         base = (1.0 - damping) / n + damping * lost / n
         new = _persist(
-            nodes.join(contrib, nodes.node == contrib.dst, "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
+            flagged.join(contrib, flagged.node == contrib.dst, "left").select(
+                "node", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
             )
         )
-        moved = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(
-            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
-        ).first()[0]
-        ranks = new
-        if moved is not None and moved < tol:
+        stats = new.join(ranks.select("node", F.col("score").alias("old")), "node").agg(
+            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("moved"),
+            F.sum(F.when(F.col("sink"), F.col("score"))).alias("lost"),
+        ).first()
+        ranks, lost = new, stats["lost"] or 0.0
+        if stats["moved"] is not None and stats["moved"] < tol:
             break
-    return ranks
+    return ranks.select("node", "score")
 
 
 def core_numbers(adj: DataFrame, max_rounds: int = 500) -> DataFrame:
