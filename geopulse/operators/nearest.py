@@ -1,17 +1,18 @@
 """Nearest-town assignment: every positioned event gets its closest town centre.
 
 The town dimension is small and does not grow with the log, so it travels with the plan
-(inlined, or as one broadcast row per chunk of towns); each event is then reduced to its nearest town *row-locally*:
-no shuffle of the events and no events x towns expansion. The arg-min is ``least`` over
-``struct(rounded distance, city_id, ...)``, which gives "least distance rounded to 6 decimals,
-ties to the lower id" as a total order.
-
-Size guard: the dimension is counted first. Up to ``UNROLL_LIMIT`` towns it is inlined into
-the expression as literals (the same bounded copy a broadcast would ship to every task), and
-the comparison is unrolled into plain generated code. Beyond that, towns are split into hash chunks of at most
-``CHUNK_SIZE`` (each chunk one broadcast row, so every broadcast has a proven bound) and each
-chunk is reduced with ``transform``/``array_min``; the per-chunk winners are folded with
-``least``. Either way the work per event is one distance per town, which is inherent.
+(inlined, or as one broadcast row per chunk of towns) and each event is reduced to its
+nearest town row-locally: no shuffle of the events and no events x towns expansion. The
+ranking is "least great-circle distance rounded to 6 decimals, ties to the lower town id".
+
+Size guard: the dimension is counted first. Up to ``UNROLL_LIMIT`` towns it is inlined as
+literals (the same bounded copy a broadcast would ship to every task) and each town's
+rounded distance is packed with its position in the id-sorted list into one long, so a
+single ``least`` over longs decides. Beyond that, towns are split into hash chunks of at
+most about ``CHUNK_SIZE`` (each chunk one broadcast row, so every broadcast has a proven
+bound); each chunk is reduced with ``transform``/``array_min`` over
+``struct(rounded distance, city_id, ...)`` and the chunk winners are folded with ``least``.
+Either way the work per event is one distance per town, which is inherent.
 """
 
 from __future__ import annotations
