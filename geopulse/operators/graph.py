@@ -9,6 +9,8 @@ values brought to the driver are per-round scalars (how many nodes changed, a to
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +19,7 @@ from geopulse.session import work_dir
 
 
 def _persist(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -32,20 +35,29 @@ def undirected(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, adj: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``node, component`` where component is the smallest node id reachable from the node.
+def connected_components(nodes: DataFrame, adj: DataFrame) -> DataFrame:
+    """``node, component`` where component is the smallest node reachable from the node.
 
-    Min-label propagation: each round a node takes the smallest label among itself and its
-    neighbours; it stops when no label changes."""
-    labels = _persist(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = adj.join(labels, adj.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = _persist(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
-        if changed.isEmpty():
-            return new.withColumnRenamed("label", "component")
-        labels = new
-    raise RuntimeError("connected components did not converge")
+    Alternates two rewrites of the edge list that keep its components: every node hands its
+    larger neighbours to its smallest neighbour, then its smaller ones. The list shrinks to one
+    edge from each node to its component's smallest node in a number of rounds that grows with
+    the logarithm of the node count, also for long chains. ``adj`` lists edges in both
+    directions; nodes without edges are their own component."""
+    edges = _persist(adj.where(F.col("src") > F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = _persist(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+    return nodes.join(edges, nodes.node == edges.u, "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -85,13 +97,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("node", "score")
 
 
-def core_numbers(adj: DataFrame, max_rounds: int = 500) -> DataFrame:
+def core_numbers(adj: DataFrame) -> DataFrame:
     """``node, degree, core``: k-core number of each node with an edge, by the distributed
     h-index iteration (a node's estimate becomes the h-index of its neighbours' estimates,
     starting from its degree, until nothing changes)."""
+    adj = _persist(adj)
     degree = adj.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
     est = _persist(degree.select("node", "degree", F.col("degree").alias("core")))
-    for _ in range(max_rounds):
+    while True:
         seen = adj.join(est.select(F.col("node").alias("dst"), F.col("core").alias("nb")), "dst")
         per_value = seen.groupBy(F.col("src").alias("node"), "nb").agg(F.count(F.lit(1)).alias("k"))
         at_least = Window.partitionBy("node").orderBy(F.col("nb").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -107,15 +120,15 @@ def core_numbers(adj: DataFrame, max_rounds: int = 500) -> DataFrame:
         est = new
         if changed.isEmpty():
             return est
-    raise RuntimeError("core numbers did not converge")
 
 
-def bfs_hops(adj: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(adj: DataFrame, source: int) -> DataFrame:
     """``node, hops``: least number of edges from ``source`` to each reachable node."""
     spark = adj.sparkSession
+    adj = _persist(adj)
     visited = _persist(spark.createDataFrame([(int(source), 0)], "node long, hops int"))
     frontier = visited
-    for depth in range(1, max_rounds):
+    for depth in count(1):
         reached = (
             frontier.join(adj, frontier.node == adj.src).select(F.col("dst").alias("node")).distinct()
             .join(visited, "node", "left_anti")
@@ -124,7 +137,6 @@ def bfs_hops(adj: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame
         if frontier.isEmpty():
             return visited
         visited = _persist(visited.unionByName(frontier))
-    raise RuntimeError("breadth-first search did not finish")
 
 
 def triangle_counts(adj: DataFrame) -> DataFrame:
@@ -134,6 +146,7 @@ def triangle_counts(adj: DataFrame) -> DataFrame:
     most about sqrt(2m) out-neighbours; each triangle is then found exactly once as a path
     u -> v -> w closed by an edge u -> w. A hub has a high rank and hence few out-edges, so
     no node's neighbourhood is ever expanded in full."""
+    adj = _persist(adj)
     degree = adj.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
     oriented = (
         adj.join(degree.select(F.col("node").alias("src"), F.col("degree").alias("ds")), "src")

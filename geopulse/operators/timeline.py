@@ -1,14 +1,14 @@
 """Ordered per-key scans that stay balanced when one key holds a large share of the rows.
 
 A plain ``Window.partitionBy(user).orderBy(ts)`` sends every row of a user to one task; a
-broadcast account with a tenth of the log would then be a single straggler. Here rows are
-range-partitioned on ``(key, order...)`` instead, so a hot key is spread over many
-contiguous segments. Each segment is scanned locally, and the only cross-segment
-information - the last row of the previous segment of the same key, and running totals of
-earlier segments - comes from tiny per-segment summaries (one row per key and segment).
-
-The segment id is the range partition id, which is fixed once the partitioner is chosen, so
-recomputation after a lost executor gives the same answer.
+broadcast account with a tenth of the log would then be a single straggler. Here each key's
+timeline is cut into segments by a value computed from the row itself - by default the
+calendar day of its time - so a hot key is spread over as many tasks as it has days. Each
+segment is scanned locally, and the only cross-segment information comes from tiny summaries
+(one row per key and segment).
+
+Because the segment is a function of the row, every evaluation of the plan cuts the timeline
+at the same places, whether or not Spark reuses a shuffle or repeats a lost task.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from pyspark.sql.window import Window
 SEG = "__seg"
 
 
-def segment(df: DataFrame, key: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``key + order`` and tag rows with their segment id."""
-    cols = [F.col(c) for c in list(key) + list(order)]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    return ranged.withColumn(SEG, F.spark_partition_id())
+def segment(df: DataFrame, order: Sequence[str], span: Column | None = None) -> DataFrame:
+    """Tag rows with their segment: ``span``, which must never decrease as the first ``order``
+    column grows; by default that column's calendar day."""
+    return df.withColumn(SEG, F.to_date(order[0]) if span is None else span)
 
 
 def with_previous(
@@ -35,17 +34,13 @@ def with_previous(
     order: Sequence[str],
     carry: Sequence[str],
     prefix: str = "prev_",
-    partitions: int | None = None,
+    span: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row of the same
     key in ``order`` (NULL on a key's first row). ``order`` should be a total order within a
-    key, or ties should carry equal values.
-
-    The result keeps the segment column ``__seg`` so that :func:`running_sum` can reuse the
-    same partitioning without another shuffle.
-    """
+    key, or ties should carry equal values. ``span`` is described at :func:`segment`."""
     key, order, carry = list(key), list(order), list(carry)
-    seg = segment(df, key, order, partitions)
+    seg = segment(df, order, span)
     local = Window.partitionBy(*key, SEG).orderBy(*order)
     seg = seg.withColumn("__rn", F.row_number().over(local))
     for c in carry:
@@ -60,34 +55,7 @@ def with_previous(
     first = F.col("__rn") == 1
     for c in carry:
         out = out.withColumn(prefix + c, F.when(first, F.col("__prev_tail.c_" + c)).otherwise(F.col("__lag_" + c)))
-    return out.drop("__rn", "__prev_tail", *["__lag_" + c for c in carry])
-
-
-def running_sum(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    name: str,
-) -> DataFrame:
-    """Inclusive running sum of ``value`` per key in ``order``, over a frame already carrying
-    ``__seg`` from :func:`with_previous` or :func:`segment`."""
-    key, order = list(key), list(order)
-    local = (
-        Window.partitionBy(*key, SEG)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    tagged = df.withColumn("__v", value.cast("bigint")).withColumn("__local", F.sum("__v").over(local))
-    totals = tagged.groupBy(*key, SEG).agg(F.sum("__v").alias("__segsum"))
-    before = (
-        Window.partitionBy(*key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__segsum").over(before), F.lit(0))).select(
-        *key, SEG, "__offset"
-    )
-    out = tagged.join(offsets, on=key + [SEG], how="left")
-    return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__local", "__offset")
+    return out.drop(SEG, "__rn", "__prev_tail", *["__lag_" + c for c in carry])
 
 
 def runs(
@@ -95,7 +63,7 @@ def runs(
     key: Sequence[str],
     order: Sequence[str],
     value: str,
-    partitions: int | None = None,
+    span: Column | None = None,
 ) -> DataFrame:
     """Number the runs of equal ``value`` along each key's ``order``.
 
@@ -103,10 +71,11 @@ def runs(
     (the value differs from the previous row's) and ``run_no`` (1 for the first run). Rows
     with equal order must carry equal values. One per-segment summary - first and last value
     and the starts inside the segment - supplies everything that crosses a segment border,
-    so the scan costs a range shuffle, a local window and one small join.
+    so the scan costs one shuffle, a local window and one small join. ``span`` is described at
+    :func:`segment`.
     """
     key, order = list(key), list(order)
-    seg = segment(df, key, order, partitions)
+    seg = segment(df, order, span)
     local = Window.partitionBy(*key, SEG).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg = (

@@ -105,3 +105,16 @@ def test_hops_and_triangles(spark, contact_graph):
     tri = {u: sum(1 for v in adj[u] for w in adj[u] if v < w and w in adj[v]) for u in adj}
     got = {r["user_id"]: (r["degree"], r["triangles"]) for r in graph.contact_triangles(spark, root).collect()}
     assert got == {u: (len(adj[u]), tri[u]) for u in adj}
+
+
+def test_long_chain_is_one_component(spark):
+    from pyspark.sql import functions as F
+
+    from geopulse.operators.graph import connected_components, undirected
+
+    order = [(i * 389) % 1000 for i in range(1000)]  # ids jump about along the chain
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(2000, 2001)], "src long, dst long")
+    nodes = spark.range(1000).union(spark.createDataFrame([(2000,), (2001,), (3000,)], "id long")).toDF("node")
+    got = dict(connected_components(nodes, undirected(edges)).collect())
+    assert got == {**{i: 0 for i in range(1000)}, 2000: 2000, 2001: 2000, 3000: 3000}
+    assert connected_components(nodes.limit(0), undirected(edges.where(F.lit(False)))).isEmpty()

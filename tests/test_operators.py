@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from geopulse.functions.geo import haversine_km_py
 from geopulse.operators.proximity import nearby_pairs
-from geopulse.operators.timeline import running_sum, with_previous
+from geopulse.operators.timeline import with_previous
 
 
 def _brute(points, radius):
@@ -69,16 +69,12 @@ def test_timeline_scan_matches_plain_window(spark):
         user = 1 if i % 3 else rnd.randint(2, 40)  # user 1 holds two thirds of the rows
         rows.append((user, rnd.randint(0, 500), rnd.randint(1, 4)))
     df = spark.createDataFrame(rows, "user_id long, t long, city_id int").distinct()
-    got = with_previous(df, ["user_id"], ["t", "city_id"], ["city_id"], partitions=16)
-    got = running_sum(got, ["user_id"], ["t", "city_id"], F.col("city_id") == 2, "n2")
+    got = with_previous(df, ["user_id"], ["t", "city_id"], ["city_id"], span=F.floor(F.col("t") / 30))
     w = Window.partitionBy("user_id").orderBy("t", "city_id")
-    plain = df.select(
-        "*", F.lag("city_id").over(w).alias("p"),
-        F.sum((F.col("city_id") == 2).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("q"),
-    )
-    a = sorted((r["user_id"], r["t"], r["city_id"], r["prev_city_id"], r["n2"]) for r in got.collect())
-    b = sorted((r["user_id"], r["t"], r["city_id"], r["p"], r["q"]) for r in plain.collect())
-    assert a == b
+    plain = df.select("*", F.lag("city_id").over(w).alias("p"))
+    a = [(r["user_id"], r["t"], r["city_id"], r["prev_city_id"] or 0) for r in got.collect()]
+    b = [(r["user_id"], r["t"], r["city_id"], r["p"] or 0) for r in plain.collect()]
+    assert sorted(a) == sorted(b)
 
 
 def test_runs_match_plain_window(spark):
@@ -90,7 +86,7 @@ def test_runs_match_plain_window(spark):
         user = 1 if i % 3 else rnd.randint(2, 30)
         rows.append((user, rnd.randint(0, 900), rnd.choice([1, 1, 2, 3])))
     df = spark.createDataFrame(rows, "user_id long, t long, v int").distinct()
-    got = runs(df, ["user_id"], ["t", "v"], "v", partitions=16)
+    got = runs(df, ["user_id"], ["t", "v"], "v", span=F.floor(F.col("t") / 50))
     w = Window.partitionBy("user_id").orderBy("t", "v")
     flagged = df.select("*", F.lag("v").over(w).alias("p")).withColumn(
         "s", (F.col("p").isNull() | (F.col("p") != F.col("v"))).cast("long")
