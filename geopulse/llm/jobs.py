@@ -5,12 +5,14 @@ Each job reads its whole table and returns one row for each document or vector.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import bpe, language, mixing, near_duplicates, secret_scan
+from geopulse.llm import bpe, fingerprints, language, mixing, near_duplicates, secret_scan, sharding, token_counts, vectors
+from geopulse.llm.neighbours import with_next
 from geopulse.plans.common import table
 
 
@@ -63,3 +65,39 @@ def document_languages(spark: SparkSession, root: str, tokenizers: str | None =
     model = language.fit(docs.where(~held_out), language.letter_pieces(tokenizer_file("piece_bpe_32k.model", tokenizers)))
     scored = docs.select("doc_id", held_out.alias("held_out"), language.identifier(spark, model)("text").alias("found"))
     return scored.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+# UTF-8 bytes of the texts in a shard.
+SHARD_BYTES = 16 << 20
+
+
+def document_shards(spark: SparkSession, root: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """The shard of every document, with shards of at most ``limit`` bytes of text."""
+    sharded = sharding.assign_shards(documents(spark, root).select("doc_id", "text"), limit)
+    return sharded.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), "shard", "shard_bits")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy whose last third comes from the next
+    document, and how much the document's fingerprint is like the copy's and the next document's."""
+
+    def compare(doc_id: int | None, text: str, following: str) -> tuple:
+        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        own, other, after = map(fingerprints.fingerprint, (text, edited, following))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        return doc_id, len(text), digest, own, other, fingerprints.likeness(own, other), fingerprints.likeness(own, after)
+
+    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+              "near_edited double, near_next double")
+    return with_next(documents(spark, root), compare, schema)
+
+
+def vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of every vector with those of nearly the same direction."""
+    return vectors.link_vectors(spark.read.parquet(table(root, "embeddings")))
+
+
+def unigram_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Number of tokens of every document under a unigram vocabulary."""
+    pieces = token_counts.ranked_pieces(tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return documents(spark, root).select("doc_id", token_counts.token_counter(spark, pieces)("text").alias("n_tokens"))

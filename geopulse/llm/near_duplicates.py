@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from geopulse.llm.batches import parts
+from geopulse.llm.batches import group_slices, parts, whole_groups
 from geopulse.llm.storage import stored
 from geopulse.operators.graph import connected_components, undirected
 
@@ -152,29 +152,11 @@ def bucket_links(threshold: float):
     """Reads rows ``bucket, node, set`` with each bucket's rows together; returns linked nodes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def linked(rows: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rows = pd.concat(rows).drop_duplicates(["bucket", "node"])
+        for rows in whole_groups(batches, "bucket"):
+            rows = rows.drop_duplicates(["bucket", "node"])
             sets, nodes = [np.frombuffer(s, dtype=np.uint64) for s in rows["set"]], rows["node"].tolist()
-            cuts = np.flatnonzero(np.r_[True, rows["bucket"].values[1:] != rows["bucket"].values[:-1], True])
-            pairs = [(nodes[a + x], nodes[a + y]) for a, b in zip(cuts, cuts[1:]) for x, y in link(sets[a:b], threshold)]
-            yield pd.DataFrame(pairs, columns=["src", "dst"])
-
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            # The last bucket of a batch may go on in the next one.
-            last = batch["bucket"] == batch["bucket"].iloc[-1]
-            if not last.all():
-                yield from linked([*held, batch[~last]])
-                held = [batch[last]]
-            elif held and held[-1]["bucket"].iloc[-1] != batch["bucket"].iloc[0]:
-                yield from linked(held)
-                held = [batch]
-            else:
-                held.append(batch)
-        if held:
-            yield from linked(held)
+            found = [(nodes[g][x], nodes[g][y]) for g in group_slices(rows["bucket"]) for x, y in link(sets[g], threshold)]
+            yield pd.DataFrame(found, columns=["src", "dst"])
 
     return run
 
