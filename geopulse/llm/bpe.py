@@ -18,7 +18,7 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -27,10 +27,12 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.llm.batches import parts
+
 # Added to the code of a word's last symbol, so that it differs from the same byte elsewhere.
 WORD_END = 256
 # Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 
 
 def character_ranges(below: int, *kinds: str) -> str:
@@ -71,14 +73,17 @@ def byte_symbols() -> dict[str, int]:
 class TextTable:
     """Texts of all ids in one byte string; ``join`` copies those of many ids at once."""
 
-    def __init__(self, texts: list[str]):
-        parts = [t.encode() + b" " for t in texts]
-        self.size = np.array([len(p) for p in parts], dtype=np.int64)
+    def __init__(self, texts: Sequence[str]):
+        pieces = [t.encode() + b" " for t in texts]
+        self.size = np.array([len(p) for p in pieces], dtype=np.int64)
         self.start = np.cumsum(self.size) - self.size
-        self.bytes = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        self.bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
 
-    def join(self, ids: np.ndarray) -> str:
+    def join(self, ids: np.ndarray | None) -> str:
         """The texts of ``ids``, joined by single spaces."""
+        if ids is None or not len(ids):
+            return ""
+        ids = np.asarray(ids)
         size = self.size[ids]
         shift = self.start[ids] - (np.cumsum(size) - size)
         return self.bytes[np.arange(size.sum()) + np.repeat(shift, size)].tobytes()[:-1].decode()
@@ -92,7 +97,7 @@ class PairTable(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, key: int) -> bool:
-        if len(self) > 2_000_000:
+        if len(self) > 500_000:
             self.clear()
         self[key] = ok = self.vocabulary.compatible(key >> 32, key & 0xFFFFFFFF)
         return ok
@@ -115,16 +120,15 @@ class WordBpe(dict):
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        texts = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        self.texts = TextTable([texts.get(i, "") for i in range(max(texts) + 1)])
+        size = max([*vocab.values(), *self.special.values()]) + 1
         # By token: the merge that makes it (-1: none) and its two halves; by two tokens: their merge.
-        self.born, self.halves, self.merge = [-1] * (max(texts) + 1), {}, {}
+        self.born, self.halves, self.merge = [-1] * size, {}, {}
         for rank, (a, b) in enumerate(pairs):
             token = vocab[a + b]
             self.born[token], self.halves[token] = rank, (vocab[a], vocab[b])
             self.merge[vocab[a], vocab[b]] = rank
         self.follows = PairTable(self)
-        self.length = [0] * (max(texts) + 1)
+        self.length = [0] * size
         self.matches = ahocorasick.Automaton()
         for text, token in vocab.items():
             # A token that BPE never makes from its own text occurs in no encoding.
@@ -195,16 +199,24 @@ class WordBpe(dict):
                 out.extend(map(self.__getitem__, split_words(part)))
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
-    def decode(self, ids: np.ndarray | None) -> str:
-        """Token texts joined by spaces, word-end marks and special tokens included."""
-        return "" if ids is None or not len(ids) else self.texts.join(np.asarray(ids))
 
+def token_texts(content: str) -> list[str]:
+    """The text of every id, word-end marks included."""
+    spec = json.loads(content)
+    texts = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [texts.get(i, "") for i in range(max(texts) + 1)]
 
-@lru_cache(maxsize=2)
-def vocabulary(content: str) -> WordBpe:
+
+@lru_cache(maxsize=1)
+def encoder(content: str) -> WordBpe:
     return WordBpe(content)
 
 
+@lru_cache(maxsize=1)
+def decoder(texts: tuple[str, ...]) -> TextTable:
+    return TextTable(texts)
+
+
 def codec(spark: SparkSession, path: str):
     """``(encode, decode)`` for the vocabulary file at ``path``.
 
@@ -212,19 +224,23 @@ def codec(spark: SparkSession, path: str):
     into text. Both keep every other column as it is. A null or empty text has no ids, and no or
     null ids decode to an empty text."""
     with open(path, encoding="utf-8") as file:
-        content = spark.sparkContext.broadcast(file.read())
+        content = file.read()
+    vocabulary, written = spark.sparkContext.broadcast(content), spark.sparkContext.broadcast(tuple(token_texts(content)))
 
+    # Results go out in small parts, so that a worker holds no second copy of a whole batch.
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = vocabulary(content.value)
+        bpe = encoder(vocabulary.value)
         for batch in texts:
-            yield pd.Series([bpe.encode(t) for t in batch], dtype=object)
+            for part in parts(batch):
+                yield pd.Series([bpe.encode(t) for t in part], dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = vocabulary(content.value)
+        table = decoder(written.value)
         for batch in ids:
-            yield pd.Series([bpe.decode(i) for i in batch], dtype=object)
+            for at in range(0, len(batch), 500):
+                yield pd.Series([table.join(i) for i in batch.iloc[at : at + 500]], dtype=object)
 
     return encode, decode
 

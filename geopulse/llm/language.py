@@ -32,7 +32,7 @@ LETTERS = re.compile(r"[^\W\d_]{1,32}")
 LATIN_LETTERS = re.compile("[a-zßà-öø-ÿªµº]{1,32}")  # the same in lower-case Latin-1, and faster
 START, UNKNOWN = "▁", "�"
 LONGEST_PIECE = 10
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 def letter_runs(text: str) -> list[str]:

@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType
 from geopulse.llm.batches import parts
 
 START = "▁"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 class TrieCounter:
