@@ -210,7 +210,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = rows.join(component, rows["content"] == component["node"], "left")
     rows = stored(rows.select("content", "id", "copies", "size", F.coalesce("component", "content").alias("component")), "rows")
     order = F.struct(F.col("id").isNull().alias("last"), "id", "content")
-    best = rows.where("size > 0").groupBy("component").agg(F.min(order).alias("best"))
+    # Stored, so that Spark can split the rows of a large group in the join below.
+    best = stored(rows.where("size > 0").groupBy("component").agg(F.min(order).alias("best")), "best")
     alone = F.col("size") == 0
     return rows.join(best, "component", "left").select(
         "content", "id", "copies",
