@@ -60,8 +60,7 @@ def connected_components(nodes: DataFrame, adj: DataFrame) -> DataFrame:
     return nodes.join(edges, nodes.node == edges.u, "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """``node, score``: PageRank over distinct directed edges ``src, dst``; nodes without
     out-edges spread their score evenly over all nodes. Stops when no score moves by more than
     ``tol`` relative to itself. One aggregate per round yields both the convergence test and
@@ -77,7 +76,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     )
     ranks = _persist(flagged.select("node", "sink", F.lit(1.0 / n).alias("score")))
     lost = ranks.where("sink").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         contrib = links.join(ranks, links.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("w")).alias("inflow")
         )
@@ -92,9 +91,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.sum(F.when(F.col("sink"), F.col("score"))).alias("lost"),
         ).first()
         ranks, lost = new, stats["lost"] or 0.0
-        if stats["moved"] is not None and stats["moved"] < tol:
-            break
-    return ranks.select("node", "score")
+        if stats["moved"] < tol:
+            return ranks.select("node", "score")
 
 
 def core_numbers(adj: DataFrame) -> DataFrame:

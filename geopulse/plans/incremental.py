@@ -24,15 +24,14 @@ from geopulse.operators.nearest import nearest_city
 from geopulse.plans import common
 from geopulse.plans.marts import build_user_mart
 from geopulse.session import scratch_dir, work_dir
+from geopulse.sources.sinks import read_existing
 
 LEDGER = T.StructType([T.StructField("landing_date", T.DateType())])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_existing(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _merged_days(spark: SparkSession, out_root: str) -> set[_dt.date]:
@@ -197,13 +196,13 @@ def user_mart_changes(spark: SparkSession, root: str, old_end="2022-03-24", new_
                       depth: int = 31, min_days: int = 28) -> DataFrame:
     """Users whose current or home town differs between two runs of the user mart, or who are
     in only one of them."""
-    from geopulse.plans.marts import user_geo_mart
+    from geopulse.plans.marts import user_profiles
 
-    old = user_geo_mart(spark, root, old_end, depth, min_days).select(
+    old = user_profiles(spark, root, old_end, depth, min_days).select(
         "user_id", F.col("act_city").alias("old_act_city"), F.col("home_city").alias("old_home_city"),
         F.lit(True).alias("in_old"),
     )
-    new = user_geo_mart(spark, root, new_end, depth, min_days).select(
+    new = user_profiles(spark, root, new_end, depth, min_days).select(
         "user_id", F.col("act_city").alias("new_act_city"), F.col("home_city").alias("new_home_city"),
         F.lit(True).alias("in_new"),
     )

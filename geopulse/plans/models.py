@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from geopulse.functions.ids import sender_or_subscriber
 from geopulse.operators import graph, mobility, social
 from geopulse.operators.nearest import nearest_city
+from geopulse.operators.timeline import with_previous
 from geopulse.plans import common
 from geopulse.session import work_dir
 
@@ -204,9 +205,13 @@ def home_city_inference(spark: SparkSession, root: str, min_days: int = 28) -> D
 # Automation scores -------------------------------------------------------------------------
 
 def bot_account_detection(spark: SparkSession, root: str) -> DataFrame:
-    """How automated each sender looks: message volume, breadth of recipients, few distinct
-    positions and regular timing, combined as robust z-scores (median and spread per feature)
-    into one score; higher is more bot-like."""
+    """How automated each sender looks; a higher score is more bot-like.
+
+    Four traits count: messages per active day, breadth of recipients, messages per position, and
+    regular timing, the last as the variation of the gaps between messages (0 for a clockwork, about
+    1 for chance, more for bursts). Each is measured in spreads from its median over all senders. A
+    trait that a sender's messages can't show, for want of times, gaps or positions, counts as
+    average."""
     msgs = common.events(spark, root).where(
         (F.col("event_type") == "message") & F.col("message_from").isNotNull()
     ).select(F.col("message_from").alias("user_id"), "message_to", "ts", "lat", "lon")
@@ -216,30 +221,30 @@ def bot_account_detection(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.round("lat", 3), F.round("lon", 3)).alias("positions"),
         F.count_distinct(F.to_date("ts")).alias("active_days"),
     )
-    # Regular timing: low spread of seconds-of-day across a user's messages.
-    sec = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
-    timing = msgs.where(F.col("ts").isNotNull()).groupBy("user_id").agg(F.stddev_pop(sec).alias("time_spread"))
+    times = msgs.where(F.col("ts").isNotNull()).select("user_id", "ts").distinct()
+    gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
+    timing = with_previous(times, ["user_id"], ["ts"], ["ts"]).groupBy("user_id").agg(
+        F.when(F.count("prev_ts") > 1, F.try_divide(F.stddev_pop(gap), F.avg(gap))).alias("gap_variation")
+    )
     feats = base.join(timing, "user_id", "left").select(
-        "user_id", "messages", "recipients", "positions", "active_days",
-        F.coalesce("time_spread", F.lit(0.0)).alias("time_spread"),
-        F.log1p(F.col("messages") / F.col("active_days")).alias("x_rate"),
+        "user_id", "messages", "recipients", "positions", "active_days", "gap_variation",
+        F.log1p(F.try_divide("messages", "active_days")).alias("x_rate"),
         F.log1p("recipients").alias("x_breadth"),
-        (F.col("messages") / F.col("positions")).alias("x_fixed"),
+        F.log1p(F.try_divide("messages", "positions")).alias("x_fixed"),
+        F.log1p("gap_variation").alias("x_irregular"),
     )
-    stats = feats.agg(*[
-        F.percentile_approx(c, 0.5, 10000).alias(f"{c}_med") for c in ("x_rate", "x_breadth", "x_fixed", "time_spread")
-    ] + [
-        F.stddev_pop(c).alias(f"{c}_sd") for c in ("x_rate", "x_breadth", "x_fixed", "time_spread")
-    ])
+    traits = ("x_rate", "x_breadth", "x_fixed", "x_irregular")
+    stats = feats.agg(*[F.percentile_approx(c, 0.5, 10000).alias(f"{c}_med") for c in traits],
+                      *[F.stddev_pop(c).alias(f"{c}_sd") for c in traits])
 
     def z(c: str) -> F.Column:
-        return (F.col(c) - F.col(f"{c}_med")) / F.when(F.col(f"{c}_sd") > 0, F.col(f"{c}_sd")).otherwise(F.lit(1.0))
+        return F.coalesce(F.try_divide(F.col(c) - F.col(f"{c}_med"), F.col(f"{c}_sd")), F.lit(0.0))
 
     # The statistics are one row; joining it on a constant key keeps the plan a broadcast join.
     scored = feats.withColumn("__k", F.lit(1)).join(F.broadcast(stats.withColumn("__k", F.lit(1))), "__k")
-    score = z("x_rate") + z("x_breadth") + z("x_fixed") - z("time_spread")
+    score = z("x_rate") + z("x_breadth") + z("x_fixed") - z("x_irregular")
     return scored.select(
-        "user_id", "messages", "recipients", "positions", "active_days", "time_spread", score.alias("score")
+        "user_id", "messages", "recipients", "positions", "active_days", "gap_variation", score.alias("score")
     )
 
 
@@ -253,24 +258,24 @@ def location_clusters(spark: SparkSession, root: str, cell_km: float = 0.5, min_
         sender_or_subscriber().alias("actor"), "lat", "lon"
     )
     h = cell_km / 111.195
-    cell = pts.select(
-        F.floor(F.col("lat") / h).cast("long").alias("cy"),
-        F.floor(F.col("lon") / (h / F.greatest(F.cos(F.radians("lat")), F.lit(0.01)))).cast("long").alias("cx"),
-        "lat", "lon", "actor",
-    )
+
+    def column(lon: F.Column, row: F.Column) -> F.Column:
+        """The cell of a longitude in a row of the grid; all cells of a row are equally wide."""
+        return F.floor(lon / h * F.greatest(F.cos(F.radians((row + 0.5) * h)), F.lit(0.01))).cast("long")
+
+    rows = pts.withColumn("cy", F.floor(F.col("lat") / h).cast("long"))
+    cell = rows.select("cy", column(F.col("lon"), F.col("cy")).alias("cx"), "lat", "lon", "actor")
     dense = cell.groupBy("cy", "cx").agg(
         F.count(F.lit(1)).alias("n"), F.sum("lat").alias("slat"), F.sum("lon").alias("slon"),
         F.count_distinct("actor").alias("users"),
     ).where(F.col("n") >= min_points)
     dense = dense.withColumn("node", F.xxhash64("cy", "cx"))
-    offsets = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) != (0, 0)]
-    nb = dense.select("cy", "cx", F.col("node").alias("src"), F.explode(F.array(*[
-        F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in offsets
-    ])).alias("o"))
-    adj = nb.join(
-        dense.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("node").alias("dst")),
-        (F.col("cy") + F.col("o.dy") == F.col("ny")) & (F.col("cx") + F.col("o.dx") == F.col("nx")),
-    ).select("src", "dst")
+    # Rows differ a little in the width of their cells: a cell touches those around its own middle.
+    middle = (F.col("cx") + 0.5) * h / F.greatest(F.cos(F.radians((F.col("cy") + 0.5) * h)), F.lit(0.01))
+    near = dense.select(F.col("node").alias("src"), middle.alias("middle"), F.explode(F.array(*[F.col("cy") + d for d in (-1, 0, 1)])).alias("ny"))
+    near = near.select("src", "ny", F.explode(F.array(*[column(F.col("middle"), F.col("ny")) + d for d in (-1, 0, 1)])).alias("nx"))
+    adj = near.join(dense.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("node").alias("dst")), ["ny", "nx"])
+    adj = graph.undirected(adj.select("src", "dst"))
     comp = graph.connected_components(dense.select("node"), adj)
     clusters = dense.join(comp, "node").groupBy(F.col("component").alias("cluster_id")).agg(
         F.sum("n").alias("events"), F.count(F.lit(1)).alias("cells"),

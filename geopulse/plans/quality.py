@@ -206,9 +206,9 @@ def write_clean_events(spark: SparkSession, events_path: str, out_root: str, lan
     if landing_date is not None:
         day = parse_day(landing_date)
         prior = raw.where(F.col("date") < F.lit(day)).select("event", "event_type", "lat", "lon").distinct()
-        raw = raw.where(F.col("date") == F.lit(day)).join(
-            prior, ["event", "event_type", "lat", "lon"], "left_anti"
-        )
+        raw = raw.where(F.col("date") == F.lit(day))
+        same = [raw[c].eqNullSafe(prior[c]) for c in ("event", "event_type", "lat", "lon")]
+        raw = raw.join(prior, same, "left_anti")
     clean, rejected = clean_events(raw)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     clean.write.mode("overwrite").partitionBy("event_date", "landing_date").parquet(f"{out_root}/events")

@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from geopulse.plans import marts, social
+from geopulse.plans import marts, social, zones
 
 
-@pytest.mark.parametrize("job", [marts.user_geo_mart, marts.zone_activity_mart, marts.friend_recommendations])
+@pytest.mark.parametrize("job", [marts.user_profiles, zones.zone_activity_mart, marts.recommendations])
 def test_mart_plans(spark, data_dir, job):
     root = os.path.join(data_dir, "sf0.001")
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
