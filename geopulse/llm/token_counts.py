@@ -35,14 +35,15 @@ class TrieCounter:
 
     def __init__(self, pieces: tuple[str, ...]):
         # Millionths of logarithms, as whole numbers: equal sums are equal in any order.
-        self.score = {p: -round(1e6 * math.log(rank + 1)) for rank, p in enumerate(pieces, 1)}
-        self.longest = max(map(len, self.score), default=1)
+        score = {p: -round(1e6 * math.log(rank + 1)) for rank, p in enumerate(pieces, 1)}
+        # Ends of pieces are listed too, without a score: where a string isn't one, no longer one is.
+        self.score = dict.fromkeys(p[i:] for p in pieces for i in range(1, len(p))) | score
         self.unknown = -round(1e6 * math.log(len(pieces) + 2))
         self.counts: dict[str, int] = {}
 
     def count_words(self, words: list[str]) -> list[int]:
         """Tokens of each word; ``words`` are sorted."""
-        out, path, before = [], [(0, 0)], ""
+        out, path, before, known = [], [(0, 0)], "", self.score.get
         for word in words:
             word = START + word
             # Scores of the prefix that this word shares with the last one stay.
@@ -51,8 +52,10 @@ class TrieCounter:
                 size = len(word[end - 1].encode(errors="replace"))
                 score, tokens = path[end - 1]
                 best = (score + size * self.unknown, -tokens - size)
-                for start in range(max(0, end - self.longest), end):
-                    own = self.score.get(word[start:end])
+                for start in range(end - 1, -1, -1):
+                    own = known(word[start:end], False)
+                    if own is False:
+                        break
                     if own is not None:
                         score, tokens = path[start]
                         best = max(best, (score + own, -tokens - 1))
