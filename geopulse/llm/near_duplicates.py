@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from geopulse.llm.batches import group_slices, parts, whole_groups
 from geopulse.llm.storage import stored
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SLOTS = 16, 4
 # Shingles of a bucket that one task compares at a time with as many others.
 BLOCK_SHINGLES = 1_000_000
+# 64-bit words of the map that tells which texts need not be shuffled for comparison.
+FILTER_WORDS = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -111,16 +113,13 @@ def banded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"size": size, "bands": keys})
 
 
-@F.pandas_udf(BinaryType())
-def shingle_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The sorted distinct shingles of a text, eight bytes each."""
-    for batch in texts:
-        out = []
-        for part in parts(batch):
-            document, shingle, _ = shingles(part)
-            cuts = np.searchsorted(document, np.arange(1, len(part)))
-            out.extend(s.tobytes() for s in np.split(shingle, cuts))
-        yield pd.Series(out, dtype=object)
+def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    sets: list[np.ndarray] = []
+    for part in parts(texts):
+        document, shingle, _ = shingles(part)
+        sets.extend(np.split(shingle, np.searchsorted(document, np.arange(1, len(part)))))
+    return sets
 
 
 def link(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
@@ -149,13 +148,18 @@ def link(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
 
 
 def bucket_links(threshold: float):
-    """Reads rows ``bucket, node, set`` with each bucket's rows together; returns linked nodes."""
+    """Reads rows ``bucket, node, text`` with each bucket's rows together; returns linked nodes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "bucket"):
             rows = rows.drop_duplicates(["bucket", "node"])
-            sets, nodes = [np.frombuffer(s, dtype=np.uint64) for s in rows["set"]], rows["node"].tolist()
-            found = [(nodes[g][x], nodes[g][y]) for g in group_slices(rows["bucket"]) for x, y in link(sets[g], threshold)]
+            texts = rows.drop_duplicates("node")
+            known = dict(zip(texts["node"], shingle_sets(texts["text"])))
+            nodes = rows["node"].tolist()
+            found = []
+            for group in group_slices(rows["bucket"]):
+                members = nodes[group]
+                found.extend((members[x], members[y]) for x, y in link([known[n] for n in members], threshold))
             yield pd.DataFrame(found, columns=["src", "dst"])
 
     return run
@@ -167,17 +171,18 @@ def content_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``content, buckets``: where texts that agree in a band are to be compared.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``content, buckets``: where texts that agree in a band are to be compared. ``texts`` has one
+    row for each content.
 
     Buckets with the same members as another one are dropped. A bucket with more shingles than a
     task should hold is cut into blocks, with a bucket for every two blocks."""
-    members = sketches.where("size > 0").select("content", "size", F.explode("bands").alias("key"))
-    members = members.groupBy("key", "content").agg(F.first("size").alias("size"))
+    members = texts.where("size > 0").select("content", "size", F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.expr("bit_xor(xxhash64(content))").alias("members")
     ).where("n > 1")
-    buckets = buckets.groupBy("n", "total", "members").agg(F.min("key").alias("key"))
+    # Few keys are shared. Stored, so that Spark knows this before it joins them with all members.
+    buckets = stored(buckets.groupBy("n", "total", "members").agg(F.min("key").alias("key")), "shared")
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES)
     own, other = F.pmod(F.xxhash64("content", F.lit(1)), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     met = members.join(buckets.select("key", "total"), "key").select("key", "content", own.alias("own"), other.alias("other"))
@@ -185,6 +190,18 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return met.groupBy("content").agg(F.collect_set(bucket).alias("buckets"))
 
 
+def likely_among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``content`` is in ``members``, and few others, found without a shuffle.
+
+    The members set bits in a map of ``FILTER_WORDS`` times 64 bits, so what is broadcast has the
+    same bound for any number of members. An exact join is to follow."""
+    word, bit = F.pmod("content", F.lit(FILTER_WORDS)), F.shiftrightunsigned("content", 58).cast("int")
+    marks = members.select(word.alias("__word"), F.expr("shiftleft(1L, cast(shiftrightunsigned(content, 58) as int))").alias("mark"))
+    marks = marks.groupBy("__word").agg(F.bit_or("mark").alias("__marks"))
+    found = rows.withColumn("__at", word).join(F.broadcast(marks), F.col("__at") == F.col("__word"))
+    return found.where(F.getbit("__marks", bit) == 1).select(rows.columns)
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``content, id, copies, group, kept``: a row for each distinct pair of text and id.
 
@@ -198,12 +215,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sketches = stored(keyed.select("id", "content", banded("text").alias("s")).select("id", "content", "s.*"), "sketches")
     rows = sketches.groupBy("content", "id").agg(F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
     # Equal texts are compared once: by the row with the smallest id.
-    first = rows.groupBy("content").agg(F.min("id").alias("first"))
-    wanted = stored(shared_buckets(sketches).join(first, "content"), "buckets")
+    texts = sketches.groupBy("content").agg(F.first("size").alias("size"), F.first("bands").alias("bands"), F.min("id").alias("first"))
+    texts = stored(texts, "texts")
+    wanted = stored(shared_buckets(texts).join(texts.select("content", "first"), "content"), "buckets")
+    compared = likely_among(keyed, wanted)
     wanted = wanted.withColumnRenamed("content", "node")
-    sets = keyed.join(wanted, (F.col("content") == F.col("node")) & F.col("id").eqNullSafe(F.col("first")))
-    sets = sets.select("node", "buckets", shingle_set("text").alias("set"))
-    together = sets.select(F.explode("buckets").alias("bucket"), "node", "set").repartition("bucket").sortWithinPartitions("bucket")
+    together = compared.join(wanted, (F.col("content") == F.col("node")) & F.col("id").eqNullSafe(F.col("first")))
+    together = together.select(F.explode("buckets").alias("bucket"), "node", "text").repartition("bucket").sortWithinPartitions("bucket")
     links = stored(together.mapInPandas(bucket_links(threshold), "src long, dst long"), "links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     component = connected_components(nodes, undirected(links))
@@ -224,7 +242,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """The rows of ``docs`` with one document of each group of near duplicates, all their columns
     unchanged. Rows that agree in text and id count as one."""
     kept = near_duplicates(docs, doc_id, text, threshold).where("kept")
-    kept = stored(kept.select(F.col("content").alias("__kept"), F.col("id").alias("__kept_id")), "kept")
-    keyed = docs.withColumn("__content", content_key(F.col(text)))
-    same = (F.col("__content") == F.col("__kept")) & F.col(doc_id).eqNullSafe(F.col("__kept_id"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["__content", doc_id]).drop("__content")
+    kept = stored(kept.select(F.xxhash64("content", "id").alias("__row")), "kept")
+    # One key for the join and for repeated rows, so that texts are shuffled once.
+    keyed = docs.withColumn("__row", F.xxhash64(content_key(F.col(text)), F.col(doc_id)))
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
