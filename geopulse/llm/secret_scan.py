@@ -4,12 +4,15 @@ Three patterns find credentials by their form: values assigned to a secret-like
 keys, and long hexadecimal strings. A battery of randomness tests finds the rest. Each long run of
 key characters gets the smallest usual alphabet that holds it (its encoding), and then
 
-* the chi-squared statistic of its letter counts against a uniform alphabet, compared with what
-  text written in these letters would give: how likely would text look so even?
-* a runs test and a serial-correlation test: is the order of its letters random too?
-
-A run is reported if its letters pass the tests of order, and its first probability stays below
-a bound that controls false discoveries among all runs of its document. The bound is shared out by
+* three tests of randomness: the chi-squared statistic of its letter counts, a runs test, and a
+  serial-correlation test;
+* its probability as text, over that as a random string. Both the letters and their order count:
+  words prefer some letters, alternate between vowels and consonants, and seldom switch between
+  capitals, small letters and digits. Text has a ratio below ``x`` with a probability of at most ``x``.
+
+A run is reported if it passes the tests of randomness, and its ratio stays below a bound that
+controls false discoveries among the runs of its document. Runs that are clearly words don't count
+among these, so a key is found in a long document as in a short one. The bound is shared out by
 length, since short strings can't show much evidence.
 
 Everything is a column expression. Positions are code points, from 0, with the end exclusive.
@@ -17,6 +20,8 @@ Everything is a column expression. Positions are code points, from 0, with the e
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +34,33 @@ PATTERNS = (
 KINDS = [kind for kind, *_ in PATTERNS] + ["random"]
 KEY_RUN = r"((?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+)={0,2}"
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-# Which strings an encoding holds, its letters, and the chance that two, and three, letters of
-# ordinary text written in them agree. The first encoding that holds a string is taken.
+LETTERS = LOWER + LOWER.upper() + DIGITS + "+/-_"
+# Which strings an encoding holds, and its letters. The first encoding that holds a string is taken.
 ENCODINGS = (
-    ("^[0-9a-f]+$", DIGITS + "abcdef", 0.20, 0.060),
-    ("^[0-9A-F]+$", DIGITS + "ABCDEF", 0.20, 0.060),
-    ("^[A-Z2-7]+$", LOWER.upper() + "234567", 0.066, 0.0055),
-    ("^[a-z]+$", LOWER, 0.070, 0.0065),
-    (".", LOWER.upper() + LOWER + DIGITS + "+/-_", 0.062, 0.0050),
+    ("^[0-9a-f]+$", DIGITS + "abcdef"),
+    ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Z2-7]+$", LOWER.upper() + "234567"),
+    ("^[a-z0-9]+$", LOWER + DIGITS),
+    ("^[A-Z0-9]+$", LOWER.upper() + DIGITS),
+    (".", LOWER.upper() + LOWER + DIGITS + "+/-_"),
+)
+# Classes of letters: small vowels and consonants, capital ones, digits, marks. For each class, how
+# often each class follows it in identifiers, paths and slugs.
+VOWELS = "aeiouy"
+MARK = 5
+FOLLOWS = (
+    (0.10, 0.80, 0.01, 0.01, 0.01, 0.07),
+    (0.48, 0.32, 0.01, 0.02, 0.01, 0.16),
+    (0.01, 0.23, 0.10, 0.58, 0.01, 0.07),
+    (0.30, 0.09, 0.24, 0.29, 0.01, 0.07),
+    (0.04, 0.09, 0.01, 0.03, 0.75, 0.08),
+    (0.19, 0.66, 0.01, 0.04, 0.02, 0.08),
 )
+# How often each letter from a to z occurs in a hundred, about the mean of some European languages.
+FREQUENCY = (8.5, 1.6, 3.2, 4.5, 14, 1.4, 1.9, 3, 6.8, 0.5, 0.7, 4.5, 2.8, 7.6, 6.2, 1.9, 0.6, 6.6, 7.4, 6.8, 4.1, 1.2, 1.1, 0.5, 0.9, 0.6)
+# Runs with a larger ratio are clearly words.
+UNCLEAR = 0.5
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -60,6 +83,30 @@ def matches(text: Column, pattern: str, kind: int, shortest: int) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(zero["out"])
 
 
+def letter_class(letter: str) -> int:
+    if letter.isalpha():
+        return 2 * letter.isupper() + (letter.lower() not in VOWELS)
+    return 4 if letter.isdigit() else MARK
+
+
+def letter_logs() -> list[float]:
+    """For each of ``LETTERS`` the log of its share in its class."""
+    weight = [FREQUENCY[LOWER.index(c.lower())] if c.isalpha() else 1.0 for c in LETTERS]
+    of_class = [sum(w for c, w in zip(LETTERS, weight) if letter_class(c) == k) for k in range(MARK + 1)]
+    return [math.log(w / of_class[letter_class(c)]) for c, w in zip(LETTERS, weight)]
+
+
+def text_log(value: Column) -> Column:
+    """The log of the probability that text has the letters of ``value`` in this order."""
+    classes = F.lit([letter_class(c) for c in LETTERS])
+    follows = F.lit([math.log(p) for row in FOLLOWS for p in row])
+    places = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(LETTERS)))
+    own = F.transform(places, lambda i: F.element_at(classes, i))
+    before = F.concat(F.array(F.lit(MARK)), F.slice(own, 1, F.size(own) - 1))
+    order = F.zip_with(before, own, lambda a, b: F.element_at(follows, a * (MARK + 1) + b + 1))
+    return total(order) + total(F.transform(places, lambda i: F.element_at(F.lit(letter_logs()), i)))
+
+
 def below(z: Column) -> Column:
     """The probability that a standard normal variable lies below ``z``, within 0.0002."""
     return 1 / (1 + F.exp(-(1.5976 * z + 0.070566 * z * z * z)))
@@ -70,66 +117,69 @@ def total(values: Column) -> Column:
 
 
 def tested(runs: Column) -> Column:
-    """Adds to each run ``text_like``, the probability that text spreads as evenly over the run's
-    alphabet, and ``random``, the least probability of its letter counts, its runs above and below
-    the middle of the alphabet, and its serial correlation if the letters were random."""
-
-    def by_encoding(value: Column, pick) -> Column:
-        *others, last = ENCODINGS
-        out = pick(last)
-        for e in reversed(others):
-            out = F.when(F.regexp_like(value, F.lit(e[0])), pick(e)).otherwise(out)
+    """Adds to each run ``text_like``, its probability as text over that as a random string, and
+    ``random``, the least probability of its letter counts, its runs above and below the middle of
+    the alphabet, and its serial correlation if the letters were random."""
+
+    def encoding(value: Column) -> Column:
+        *others, (_, out) = ENCODINGS
+        out = F.lit(out)
+        for pattern, letters in reversed(others):
+            out = F.when(F.regexp_like(value, F.lit(pattern)), F.lit(letters)).otherwise(out)
         return out
 
-    def coded(x: Column) -> Column:
-        encoding = by_encoding(x["value"], lambda e: F.struct(*[F.lit(v).alias(n) for n, v in zip(("letters", "two", "three"), e[1:])]))
-        codes = F.transform(F.split(x["value"], ""), lambda c: F.position(c, encoding["letters"]).cast("double"))
-        return F.struct(x.alias("x"), encoding.alias("e"), codes.alias("codes"))
+    def encoded(x: Column) -> Column:
+        return F.struct(x.alias("x"), encoding(x["value"]).alias("letters"))
+
+    def coded(e: Column) -> Column:
+        codes = F.transform(F.split(e["x"]["value"], ""), lambda c: F.position(c, e["letters"]).cast("double"))
+        return F.struct(e["x"].alias("x"), e["letters"].alias("letters"), codes.alias("codes"), text_log(e["x"]["value"]).alias("text_log"))
 
     def measured(x: Column) -> Column:
         codes, n = x["codes"], F.size(x["codes"]).cast("double")
-        k = F.least(F.length(x["e"]["letters"]), F.lit(64)).cast("double")
+        k = F.least(F.length(x["letters"]), F.lit(64)).cast("double")
         counts = F.transform(F.array_distinct(codes), lambda v: F.size(F.filter(codes, lambda c: c == v)).cast("double"))
         high = F.transform(codes, lambda c: c > k / 2)
         return F.struct(
-            x["x"].alias("x"), x["e"].alias("e"), codes.alias("codes"), n.alias("n"), k.alias("k"),
+            x["x"].alias("x"), x["text_log"].alias("text_log"), codes.alias("codes"), n.alias("n"), k.alias("k"),
             total(F.transform(counts, lambda c: c * c)).alias("squares"), (total(codes) / n).alias("mean"),
             F.size(F.filter(high, lambda h: h)).cast("double").alias("high"),
             total(F.zip_with(high, F.slice(high, 2, F.size(high)), lambda a, b: F.coalesce((a != b).cast("double"), F.lit(0.0)))).alias("turns"),
         )
 
     def judged(x: Column) -> Column:
-        n, k, two, three, high, mean = x["n"], x["k"], x["e"]["two"], x["e"]["three"], x["high"], x["mean"]
-        pairs, equal = n * (n - 1) / 2, (x["squares"] - n) / 2
-        spread = pairs * two * (1 - two) + n * (n - 1) * (n - 2) * (three - two * two)
+        n, k, high, mean = x["n"], x["k"], x["high"], x["mean"]
         uneven = (x["squares"] * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1))
         mixed = 2 * high * (n - high) / n
         turns = F.abs(x["turns"] - mixed) / F.sqrt(F.greatest(mixed * (mixed - 1) / (n - 1), F.lit(0.01)))
         off = F.transform(x["codes"], lambda c: c - mean)
         along = total(F.zip_with(off, F.slice(off, 2, F.size(off)), lambda a, b: F.coalesce(a * b, F.lit(0.0))))
         serial = F.abs(along) / F.greatest(total(F.transform(off, lambda c: c * c)), F.lit(0.01)) * F.sqrt(n)
+        # A random string may be in any of the encodings.
+        ratio = F.exp(F.least(x["text_log"] + n * F.log(k) + math.log(len(ENCODINGS)), F.lit(0.0)))
         return F.struct(
             x["x"]["start"].alias("start"), x["x"]["kind"].alias("kind"), x["x"]["end"].alias("end"), n.alias("n"),
-            below((equal - two * pairs) / F.sqrt(spread)).alias("text_like"),
+            ratio.alias("text_like"),
             F.least(below(-uneven), 2 * below(-turns), 2 * below(-serial)).alias("random"),
         )
 
-    return F.transform(F.transform(F.transform(runs, coded), measured), judged)
+    return F.transform(F.transform(F.transform(F.transform(runs, encoded), coded), measured), judged)
 
 
 def random_runs(text: Column, false_share: float, order_level: float) -> Column:
     """Runs of key characters that look random. Among those of a text, the expected share of false
-    ones stays below ``false_share``: runs are ranked by their probability of being text over their
+    ones stays below ``false_share``: runs that may not be words are ranked by their ratio over their
     share of the length, and the largest rank whose value is below its part of the bound decides."""
     runs = tested(matches(text, KEY_RUN, len(PATTERNS), 20))
-    length = total(F.transform(runs, lambda x: x["n"])) / F.size(runs)
+    runs = F.filter(runs, lambda x: x["text_like"] <= UNCLEAR)
+    length = total(F.transform(runs, lambda x: x["n"])) / F.greatest(F.size(runs), F.lit(1))
     weighed = F.transform(runs, lambda x: F.struct(
         x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), x["random"].alias("random"),
         (x["text_like"] * length / x["n"]).alias("p")))
 
     def decided(all_runs: Column) -> Column:
         ranked = F.array_sort(F.transform(all_runs, lambda x: x["p"]))
-        bound = F.array_max(F.transform(ranked, lambda p, i: F.when(p <= false_share * (i + 1) / F.size(ranked), p)))
+        bound = F.array_max(F.transform(ranked, lambda p, i: F.when(p <= UNCLEAR * false_share * (i + 1) / F.size(ranked), p)))
         return F.struct(all_runs.alias("runs"), bound.alias("bound"))
 
     one = F.transform(F.array(weighed), decided)[0]
