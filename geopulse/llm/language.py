@@ -33,6 +33,13 @@ LATIN_LETTERS = re.compile("[a-zßà-öø-ÿªµº]{1,32}")  # the same in lower
 START, UNKNOWN = "▁", "�"
 LONGEST_PIECE = 10
 REMEMBERED_WORDS = 250_000
+# Texts get one of so many places by their hash; those with the first places are learned from.
+PLACES = 1 << 40
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter; a null text has none."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
 
 
 def letter_runs(text: str) -> list[str]:
@@ -103,15 +110,19 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, pieces: list[str], rows_per_language: int = 200, rounds: int = 2) -> LanguageModel:
-    """Learn from rows of ``text, lang``, about ``rows_per_language`` of each language (all where
-    there are fewer), chosen by a hash of the text. Rows without a language or text are left out.
-    Letters that these rows don't have count as unknown ones, and pieces with them are dropped."""
-    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
-    rows = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not rows:
+    """Learn from rows of ``text, lang``, about ``rows_per_language`` different texts of each language
+    (all where there are fewer), chosen by a hash of the text. Copies of a text count once. Rows
+    without a language or without letters are left out; if no others exist, the model is empty.
+    Letters that these texts don't have count as unknown ones, and pieces with them are dropped."""
+    labelled = docs.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("text", "lang")
+    labelled = labelled.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(PLACES)))
+    # The text with the first place is always taken, so no language is left without one.
+    distinct = labelled.select("lang", F.xxhash64("text").alias("content"), "place").distinct()
+    texts = distinct.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).collect()
+    if not texts:
         return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
-    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, rows_per_language / n)])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    last = F.create_map(*[F.lit(x) for r in texts for x in (r["lang"], max(r["first"], int(PLACES * min(1, rows_per_language / r["n"]))))])
+    chosen = labelled.where(F.col("place") <= last[F.col("lang")]).select("lang", "text").distinct()
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,32}"), 0)).alias("word"))
     counted = stored(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "words")
     letters = {r[0] for r in counted.select(F.explode(F.split("word", ""))).distinct().collect()} | {START, UNKNOWN}

@@ -35,3 +35,15 @@ def test_held_out_texts_get_their_language(spark, tokenizers):
     assert found.where(F.lit(False)).isEmpty()
     nothing = fit(learned.where(F.lit(False)), [START, UNKNOWN, "a"])
     assert [r[0] for r in asked.select(identifier(spark, nothing)("text")["lang_pred"]).distinct().collect()] == ["und"]
+
+
+def test_copies_count_once_and_every_language_is_learned(spark):
+    pieces = [START, UNKNOWN, *"abcdefghij"]
+    # One language has few texts with many copies, one a single text, and one no letters.
+    rows = [(f"abba {'abcde'[i % 5] * 3}", "copied") for i in range(5000)] + [("fgh", "single")] * 3000 + [("12 !", "digits")] * 50
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), pieces, rows_per_language=2)
+    assert model.languages == ["copied", "single"]
+    few = fit(spark.createDataFrame(rows, "text string, lang string").distinct(), pieces, rows_per_language=2)
+    assert few.pieces == model.pieces and np.allclose(few.probability, model.probability)
+    nothing = fit(spark.createDataFrame([("12 !", "digits"), ("", "digits")], "text string, lang string"), pieces)
+    assert nothing.languages == []
