@@ -1,6 +1,6 @@
 import random
 
-from geopulse.llm.fingerprints import K, S, anchors, fingerprint, likeness, substring_hashes
+from geopulse.llm.fingerprints import K, S, anchors, fingerprint, likeness, passages, substring_hashes
 from geopulse.llm.neighbours import with_next
 
 
@@ -30,6 +30,29 @@ def test_likeness():
     assert likeness(fingerprint("ab"), fingerprint("ab")) == 1 and likeness(fingerprint("ab"), fingerprint("ba")) == 0
 
 
+def test_long_texts_show_every_edit_and_shared_passage():
+    rnd = random.Random(5)
+    text, other = made_up_text(rnd, 20_000), made_up_text(rnd, 20_000)
+    own = fingerprint(text)
+    words = text.split(" ")
+    for _ in range(50):
+        i = rnd.randrange(10, len(words) - 10)
+        edited = fingerprint(" ".join([*words[:i], "quux", *words[i + 1:]]))
+        assert edited != own and 0.99 < likeness(own, edited) < 1
+    passage = text[50_000:50_400]
+    (start, there, size), = passages(own, fingerprint(other[:9_000] + passage + other[9_000:]))
+    assert 0 <= start - 50_000 < K - S and there - 9_000 == start - 50_000 and size > 60
+    assert not len(passages(own, fingerprint(other)))
+
+
+def test_repeated_passages_are_matched_once_each():
+    line = "the same line again and again; "
+    few, many = fingerprint(line * 100), fingerprint(line * 300)
+    assert abs(likeness(few, many) - 0.5) < 0.01 and likeness(many, many) == 1
+    assert passages(many, many)[:, :2].tolist() == [[anchors(line * 300)[0][0]] * 2]
+    assert likeness(fingerprint("a" * 5000), fingerprint("a" * 5000)) == 1
+
+
 def test_every_document_meets_the_next(spark):
     rnd = random.Random(4)
     ids = rnd.sample(range(10**6), 500) + [7, 7, 7, None, None]
