@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash, banding, and exact verification.
 
-A document is the weighted set of its five-word shingles; a shingle weighs as often as it occurs.
-Every shingle is a Poisson process whose rate is its weight: its arrivals fall on random slots of
-the signature, and each slot keeps the earliest arrival of any shingle. Two signatures then agree
-in a slot with a probability equal to the documents' probability Jaccard similarity, which for
-shingles that occur once is the plain Jaccard similarity. A shingle stops as soon as its next
-arrival comes too late for every slot.
+A document is the set of its five-word shingles; how often a shingle occurs does not matter, so a
+copy that repeats a passage many times stays like its original. Every shingle is a Poisson process
+of rate 1: its arrivals fall on random slots of the signature, and each slot keeps the earliest
+arrival of any shingle. Two signatures then agree in a slot with a probability equal to the Jaccard
+similarity of the documents' sets, the measure that links are defined on. A shingle stops as soon as
+its next arrival comes too late for every slot.
 
 Documents that agree in a whole band of slots meet in a bucket, and there the similarity of their
 shingle sets is computed exactly. Exact copies are folded before all this, so a group of copies
@@ -52,8 +52,8 @@ def word_codes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(document, shingle, count)``, sorted, for the distinct shingles of many texts. Words are
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``(document, shingle)``, sorted, for the distinct shingles of many texts. Words are
     what white space separates, in lower case. A text of one to four words is one shingle."""
     words = [t.lower().split() for t in texts]
     size = np.array([len(w) for w in words], dtype=np.int64)
@@ -70,13 +70,13 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((shingle, document))
     document, shingle = document[order], shingle[order]
     first = np.flatnonzero(np.r_[True, (document[1:] != document[:-1]) | (shingle[1:] != shingle[:-1])][: len(order)])
-    return document[first], shingle[first], np.diff(np.r_[first, len(order)])
+    return document[first], shingle[first]
 
 
 def signatures(texts: list[str], slots: int = BANDS * BAND_SLOTS) -> tuple[np.ndarray, np.ndarray]:
     """ProbMinHash signatures, a row for each text, and the texts' numbers of distinct shingles.
     A text without words has zeros."""
-    document, shingle, weight = shingles(texts)
+    document, shingle = shingles(texts)
     size = np.bincount(document, minlength=len(texts))
     earliest = np.full(len(texts) * slots, np.inf)
     winner = np.zeros(len(texts) * slots, dtype=np.uint64)
@@ -84,13 +84,13 @@ def signatures(texts: list[str], slots: int = BANDS * BAND_SLOTS) -> tuple[np.nd
     while len(shingle):
         # The next arrival of every shingle that may still be in time, and its slot.
         seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log((seed >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54) / weight
+        time = time - np.log((seed >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54)
         at = document * slots + (mix(seed ^ np.uint64(0xD6E8FEB86659FD93)) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(earliest, at, time)
         won = earliest[at] == time
         winner[at[won]] = shingle[won]
         on = time < earliest.reshape(-1, slots).max(axis=1)[document]
-        document, shingle, weight, time, seed = document[on], shingle[on], weight[on], time[on], seed[on]
+        document, shingle, time, seed = document[on], shingle[on], time[on], seed[on]
     return winner.reshape(-1, slots), size
 
 
@@ -117,7 +117,7 @@ def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
     """The sorted distinct shingles of each text."""
     sets: list[np.ndarray] = []
     for part in parts(texts):
-        document, shingle, _ = shingles(part)
+        document, shingle = shingles(part)
         sets.extend(np.split(shingle, np.searchsorted(document, np.arange(1, len(part)))))
     return sets
 

@@ -53,13 +53,23 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
-def test_signatures_estimate_probability_jaccard():
+def test_signatures_estimate_jaccard():
     rnd = random.Random(9)
     words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(400)]
     a, b = " ".join(words[:300]), " ".join(words[60:360])
     (x, y, z), _ = signatures([a, b, ""], 4096)
     true = len(shingle_set(a) & shingle_set(b)) / len(shingle_set(a) | shingle_set(b))
     assert abs((x == y).mean() - true) < 0.04 and not z.any()
-    # A shingle that occurs twice weighs twice: the unions of maxima of weight ratios.
+    # Five shingles, one of them twice, against that one.
     (x, y), _ = signatures(["p q r s t " * 2, "p q r s t"], 4096)
-    assert abs((x == y).mean() - 1 / 3) < 0.04 or (x == y).mean() > 0
+    assert abs((x == y).mean() - 1 / 5) < 0.04
+
+
+def test_copy_with_a_block_repeated_many_times(spark):
+    rnd = random.Random(12)
+    rows = []
+    for i in range(0, 100, 2):
+        words = ["".join(rnd.choices("abcdefghij", k=7)) for _ in range(204)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:100] + words[50:100] * 20 + words[100:]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["id"], r["group"]) for r in found) == [(i, i - i % 2) for i in range(100)]
