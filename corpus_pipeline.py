@@ -20,10 +20,10 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents without letters and those whose language is unclear. The model learns from
-    labelled documents."""
+    labelled documents; where there are none to learn from, every document with letters stays."""
     model = language.fit(docs.where(~language.held_out(F.col("doc_id"))), language.letter_pieces(tokenizer_file("piece_bpe_32k.model")))
     if not model.languages:
-        return docs.limit(0)
+        return docs.where(language.has_letters(F.col("text")))
     found = docs.withColumn("__found", language.identifier(spark, model)("text"))
     known = (F.col("__found.lang_pred") != language.UNDETERMINED) & (F.col("__found.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).drop("__found")
