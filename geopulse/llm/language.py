@@ -31,7 +31,6 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
 LATIN_LETTERS = re.compile("[a-zßà-öø-ÿªµº]{1,32}")  # the same in lower-case Latin-1, and faster
 START, UNKNOWN = "▁", "�"
-LONGEST_PIECE = 10
 REMEMBERED_WORDS = 250_000
 # Texts get one of so many places by their hash; those with the first places are learned from.
 PLACES = 1 << 40
@@ -59,7 +58,7 @@ def letter_pieces(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-    kept = {p for p in pieces if len(p) <= LONGEST_PIECE and (q := p.removeprefix(START)).isalpha() and q == q.lower()}
+    kept = {p for p in pieces if (q := p.removeprefix(START)).isalpha() and q == q.lower()}
     return [START, UNKNOWN, *sorted(kept)]
 
 

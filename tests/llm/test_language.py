@@ -47,3 +47,12 @@ def test_copies_count_once_and_every_language_is_learned(spark):
     assert few.pieces == model.pieces and np.allclose(few.probability, model.probability)
     nothing = fit(spark.createDataFrame([("12 !", "digits"), ("", "digits")], "text string, lang string"), pieces)
     assert nothing.languages == []
+
+
+def test_long_pieces_of_the_vocabulary_are_kept(tokenizers):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    words = {p for i in range(model.get_piece_size()) if (p := model.id_to_piece(i)).strip(START).isalpha() and p == p.lower()}
+    assert max(map(len, words)) > 10 and words <= set(letter_pieces(path))
