@@ -19,8 +19,9 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters and those whose language is unclear. The model learns from
-    labelled documents; where there are none to learn from, every document with letters stays."""
+    """Drops documents without letters, and very short ones that suit several languages alike. A longer
+    text in a language without labelled documents stays. The model learns from labelled documents;
+    where there are none to learn from, every document with letters stays."""
     model = language.fit(docs.where(~language.held_out(F.col("doc_id"))), language.letter_pieces(tokenizer_file("piece_bpe_32k.model")))
     if not model.languages:
         return docs.where(language.has_letters(F.col("text")))
