@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import bpe, fingerprints, language, mixing, near_duplicates, secret_scan, sharding, token_counts, vectors
+from geopulse.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, secret_scan, sharding, token_counts, vectors
 from geopulse.llm.neighbours import with_next
 from geopulse.plans.common import table
 
@@ -101,3 +101,9 @@ def unigram_token_counts(spark: SparkSession, root: str, tokenizers: str | None
     """Number of tokens of every document under a unigram vocabulary."""
     pieces = token_counts.ranked_pieces(tokenizer_file("piece_bpe_32k.model", tokenizers))
     return documents(spark, root).select("doc_id", token_counts.token_counter(spark, pieces)("text").alias("n_tokens"))
+
+
+def text_scores(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Log10 probability of every document by word frequencies and by an attention model, both learned
+    from six sevenths of the documents."""
+    return language_model.score_documents(spark, documents(spark, root), tokenizer_file("piece_bpe_32k.model", tokenizers))
