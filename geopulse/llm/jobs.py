@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, secret_scan, sharding, token_counts, vectors
+from geopulse.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, repetition, secret_scan, sharding, token_counts, vectors
 from geopulse.llm.neighbours import with_next
 from geopulse.plans.common import table
 
@@ -107,3 +107,18 @@ def text_scores(spark: SparkSession, root: str, tokenizers: str | None = None) -
     """Log10 probability of every document by word frequencies and by an attention model, both learned
     from six sevenths of the documents."""
     return language_model.score_documents(spark, documents(spark, root), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """For every document of ``doc_id, text``: its number of runs, the longest one (of several, the one that
+    starts first, then the one with the smallest period), and digests of all runs and of the text without
+    their repeated words."""
+    found = repetition.find_repetition(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    lines = F.concat_ws("", F.transform(listed, lambda line: F.concat(line, F.lit("\n"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("(1000 * longest.length) div (-longest.period)").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -1,4 +1,4 @@
-"""Words of whole texts as Arrow arrays: what lies between ASCII white space, with A-Z in lower case."""
+"""Words of whole texts by way of Arrow: what lies between ASCII white space."""
 
 from __future__ import annotations
 
@@ -31,10 +31,11 @@ def text_parts(texts: pa.Array, size: int = 8 << 20) -> Iterator[slice]:
         start = end
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of ``texts``; a null text has none."""
+def split_words(texts: pa.Array, lower: bool = True) -> Words:
+    """The words of ``texts``, by default with A-Z in lower case; a null text has none."""
     # Large offsets, since the words of many texts may take more than 2 GB.
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = lists.flatten().dictionary_encode()
     text, place, distinct = pc.list_parent_indices(lists).to_numpy(), coded.indices.to_numpy(), coded.dictionary.to_pylist()
     if "" in distinct:  # white space at the start or end of a text
