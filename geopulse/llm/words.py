@@ -34,7 +34,8 @@ def text_parts(texts: pa.Array, size: int = 8 << 20) -> Iterator[slice]:
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
     """The words of ``texts``, by default with A-Z in lower case; a null text has none."""
     # Large offsets, since the words of many texts may take more than 2 GB.
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    # Taken, not sliced: casts of slices may read beyond them.
+    texts = pc.fill_null(texts.take(pa.array(np.arange(len(texts)))).cast(pa.large_string()), "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = lists.flatten().dictionary_encode()
     text, place, distinct = pc.list_parent_indices(lists).to_numpy(), coded.indices.to_numpy(), coded.dictionary.to_pylist()
