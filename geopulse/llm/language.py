@@ -47,7 +47,9 @@ def letter_runs(text: str) -> list[str]:
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
-        return LETTERS.findall(text)
+        runs = LETTERS.findall(text)
+        # Number signs such as ½ match too, but are no letters.
+        return runs if all(map(str.isalpha, runs)) else [w for run in runs for w in "".join(c if c.isalpha() else " " for c in run).split()]
     return LATIN_LETTERS.findall(text)
 
 

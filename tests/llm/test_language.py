@@ -4,7 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from geopulse.llm.language import START, UNKNOWN, LanguageModel, Scorer, fit, identifier, letter_pieces
+from geopulse.llm.language import START, UNKNOWN, LanguageModel, Scorer, fit, identifier, letter_pieces, letter_runs
 
 
 def test_forward_sums_all_segmentations():
@@ -56,3 +56,7 @@ def test_long_pieces_of_the_vocabulary_are_kept(tokenizers):
     model = SentencePieceProcessor(model_file=path)
     words = {p for i in range(model.get_piece_size()) if (p := model.id_to_piece(i)).strip(START).isalpha() and p == p.lower()}
     assert max(map(len, words)) > 10 and words <= set(letter_pieces(path))
+
+
+def test_number_signs_are_no_letters():
+    assert letter_runs("①② ½ — ¾ Ⅷ €") == [] and letter_runs("Œuvre½x ②") == ["œuvre", "x"]
