@@ -114,3 +114,35 @@ def runs(
         F.when(first, F.col("__first") == 1).otherwise(F.col("__ls") == 1).alias("is_start"),
         (F.col("__offset") + F.col("__first") + F.col("__lcum")).cast("bigint").alias("run_no"),
     )
+
+
+def as_of(
+    facts: DataFrame,
+    lookups: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    span: Column | None = None,
+) -> DataFrame:
+    """Add ``value`` to each row of ``lookups``: that of the last row of ``facts`` with the same key
+    at or before its time, the first ``order`` column; NULL where there is none yet.
+
+    Facts of one time are ranked by the further ``order`` columns, which ``lookups`` lacks. Both
+    sides form one timeline, cut into segments as at :func:`segment`; a segment without an
+    earlier fact of its own takes the last one of the segments before it, so neither side of a
+    hot key lands whole in one task. Rows whose key or time is NULL find nothing."""
+    key, (time, *ties) = list(key), list(order)
+    row = F.struct(*lookups.columns)
+    line = facts.select(*key, time, *ties, F.struct(F.col(value).alias("v")).alias("__fact"), F.lit(None).cast(lookups.select(row.alias("r")).schema["r"].dataType).alias("__row"))
+    asked = lookups.select(*key, time, *[F.lit(None).cast(facts.schema[t].dataType).alias(t) for t in ties],
+                           F.lit(None).cast(line.schema["__fact"].dataType).alias("__fact"), row.alias("__row"))
+    line = segment(line.unionByName(asked), [time], span)
+    # At one time, facts come before lookups.
+    local = Window.partitionBy(*key, SEG).orderBy(time, F.col("__row").isNotNull(), *ties)
+    line = line.withColumn("__own", F.last("__fact", ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    at = F.struct(time, *ties)
+    ends = line.groupBy(*key, SEG).agg(F.max_by("__fact", F.when(F.col("__fact").isNotNull(), at)).alias("__end"))
+    before = Window.partitionBy(*key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*key, SEG, F.last("__end", ignorenulls=True).over(before).alias("__before"))
+    found = line.where(F.col("__row").isNotNull()).join(ends, [*key, SEG], "left")
+    return found.select("__row.*", F.coalesce("__own", "__before")["v"].alias(value))

@@ -534,6 +534,35 @@ FROM shared s JOIN size x ON x.channel = s.channel_a JOIN size y ON y.channel =
 WHERE s.shared >= 3"""
 
 
+CHANNEL_OVERLAP_TOPK_SQL = _with(_EVENTS) + """
+, subs AS (SELECT DISTINCT subscriber AS user_id, subscription_channel AS channel FROM ev
+           WHERE event_type = 'subscription' AND subscriber IS NOT NULL AND subscription_channel IS NOT NULL),
+size AS (SELECT channel, count(*) AS n FROM subs GROUP BY channel),
+shared AS (SELECT a.channel, b.channel AS other_channel, count(*) AS shared
+           FROM subs a JOIN subs b ON a.user_id = b.user_id AND a.channel <> b.channel GROUP BY ALL)
+SELECT s.channel, CAST(row_number() OVER w AS INTEGER) AS rank, s.other_channel, CAST(s.shared AS BIGINT) AS shared,
+       s.shared / (x.n + y.n - s.shared) AS jaccard
+FROM shared s JOIN size x ON x.channel = s.channel JOIN size y ON y.channel = s.other_channel
+WINDOW w AS (PARTITION BY s.channel ORDER BY s.shared DESC, s.other_channel)
+QUALIFY row_number() OVER w <= 10"""
+
+
+TOWN_MESSAGE_FLOWS_SQL = _with(
+    _TOWNS, _EVENTS,
+    """
+msgs AS (
+  SELECT rid, message_from, message_to, ts, lat, lon FROM ev
+  WHERE event_type = 'message' AND message_from IS NOT NULL AND ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+)""",
+    _located("msgs"),
+) + """
+, towns_at AS (SELECT message_from AS user_id, ts, arg_max(city, city_id) AS city FROM located GROUP BY ALL)
+SELECT m.city AS from_city, t.city AS to_city, count(*) AS messages, count(DISTINCT (m.message_from, m.message_to)) AS pairs
+FROM located m ASOF LEFT JOIN towns_at t ON t.user_id = m.message_to AND t.ts <= m.ts
+WHERE m.message_to <> m.message_from
+GROUP BY ALL"""
+
+
 LOAD_EVENT_LOG_SQL = """
 WITH ok AS (
   SELECT * FROM geo_events

@@ -130,3 +130,55 @@ def test_two_level_existence_equals_brute_force(spark):
         df = spark.createDataFrame(pts, "actor long, lat double, lon double")
         got = {(r["user_left"], r["user_right"]) for r in nearby_actor_pairs(df, radius).collect()}
         assert got == set(_brute(pts, radius))
+
+
+def test_hot_cell_is_cut_into_blocks(spark):
+    """Most users stand in one cell; no key of the join may hold more than a few blocks' pairs."""
+    from geopulse.operators import proximity
+
+    rnd = random.Random(5)
+    points = [(i, rnd.gauss(-33.87, 0.001), rnd.gauss(151.21, 0.001)) for i in range(300)]
+    points += [(i, rnd.uniform(-34, -33), rnd.uniform(151, 152)) for i in range(300, 400)]
+    table = spark.createDataFrame(points, "actor long, lat double, lon double")
+    build = proximity.grid_points(table, 1.0)
+    probe = proximity.probe_points(table, 1.0).select(F.col("actor").alias("other"), "__band", "__cell")
+    plain = probe.join(build, ["__band", "__cell"])
+    cut = proximity.join_cells(probe, build, block=40)
+    columns = ["other", "actor", "__band", "__cell"]
+    assert sorted(map(tuple, cut.select(columns).collect())) == sorted(map(tuple, plain.select(columns).collect()))
+    most = lambda df, *key: df.groupBy("__band", "__cell", *key).count().agg(F.max("count")).first()[0]
+    assert most(plain) > 20_000 and most(cut, "__pk", "__bk") < 3 * 40 * 40
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.data())
+def test_as_of_equals_plain_search(spark, data):
+    from geopulse.operators.timeline import as_of
+
+    key, time = st.sampled_from([1, 2, None]), st.one_of(st.none(), st.integers(0, 300))
+    facts = data.draw(st.lists(st.tuples(key, st.integers(0, 300), st.integers(0, 3)), max_size=60, unique=True))
+    lookups = data.draw(st.lists(st.tuples(key, time, st.integers(0, 9)), max_size=60))
+    f = spark.createDataFrame([(k, t, rank, f"{k} {t} {rank}") for k, t, rank in facts], "k int, t long, rank int, v string")
+    q = spark.createDataFrame(lookups, "k int, t long, n int")
+    found = as_of(f, q, ["k"], ["t", "rank"], "v", span=F.floor(F.col("t") / 50)).collect()
+
+    def last(k, t):
+        known = [] if k is None or t is None else [x for x in facts if x[0] == k and x[1] <= t]
+        return "{} {} {}".format(*max(known, key=lambda x: x[1:])) if known else ""
+
+    assert sorted((str(r["k"]), str(r["t"]), r["n"], r["v"] or "") for r in found) == sorted((str(k), str(t), n, last(k, t)) for k, t, n in lookups)
+
+
+def test_most_shared_equals_all_pairs(spark):
+    from geopulse.operators.overlap import most_shared
+
+    rnd = random.Random(3)
+    users = {c: set(rnd.sample(range(200), min(200, 1 + int(300 / (c + 1))))) for c in range(60)}
+    users[70] = {999}  # shares no user
+    rows = spark.createDataFrame([(u, c) for c, own in users.items() for u in own], "user_id long, channel long")
+    expected = []
+    for c, own in users.items():
+        others = sorted((-len(own & other), o) for o, other in users.items() if o != c and own & other)
+        expected += [(c, rank, o, -n, len(own), len(users[o])) for rank, (n, o) in enumerate(others[:4], 1)]
+    for largest in (1, 6, 100):
+        assert sorted(map(tuple, most_shared(rows, 4, largest, chunk=5).collect())) == sorted(expected)
