@@ -1,32 +1,28 @@
 """Incremental maintenance of the marts as landing days arrive, and run-over-run comparisons.
 
-State tables keep each landing day's contribution in its own rows (tagged with
-``landing_date``), so merging a day is "replace that day's rows, re-aggregate what it
-touched". Re-merging a day after a stop therefore cannot count it twice. A ledger folder
-records every merged landing day; a restart resumes with the first day not in it.
-
-Partitions that are both read and rewritten are materialized with ``checkpoint()`` in the
-shared checkpoint folder first, so an overwrite never destroys its own input.
+The upserts keep mergeable summaries in the parts of :mod:`geopulse.sources.versions`: a batch of landing
+days adds the summaries and mart rows that it touches, and counts from one commit on. A job that stopped
+at any point resumes with the first day that no commit names, and no day is ever counted twice.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopulse.functions.time import month_start, parse_day, week_start
-from geopulse.operators import social
+from geopulse.functions.time import local_time, month_start, parse_day, week_start
+from geopulse.operators import mobility, social
 from geopulse.operators.activity import ZONE_MEASURES
 from geopulse.operators.nearest import nearest_city
+from geopulse.operators.timeline import with_previous
 from geopulse.plans import common
-from geopulse.plans.marts import build_user_mart
-from geopulse.session import scratch_dir, work_dir
+from geopulse.session import scratch_dir
 from geopulse.sources.sinks import read_existing
-
-LEDGER = T.StructType([T.StructField("landing_date", T.DateType())])
+from geopulse.sources.versions import Versions, latest, new_part
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -34,51 +30,45 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema) if found is None else found
 
 
-def _merged_days(spark: SparkSession, out_root: str) -> set[_dt.date]:
-    ledger = _read_or_empty(spark, f"{out_root}/_merged", LEDGER)
-    return {r["landing_date"] for r in ledger.collect()}
+# Updates after which the parts of a table are merged into one.
+MERGE_AFTER = 16
 
 
-def _record(spark: SparkSession, out_root: str, days: list[_dt.date]) -> None:
-    spark.createDataFrame([(d,) for d in days], LEDGER).coalesce(1).write.mode("append").parquet(
-        f"{out_root}/_merged"
-    )
+def merge_pending_days(spark: SparkSession, root: str, tables: Versions, batch_days: int,
+                       merge: Callable[[Versions, DataFrame, DataFrame, str], None],
+                       replace: Callable[[Versions, str], None]) -> None:
+    """Merge the landing days not merged yet, in order, in batches of ``batch_days`` with a commit each.
 
+    ``merge(tables, events, towns, part)`` writes what a batch adds, ``replace(tables, part)`` the merged rows
+    of all parts."""
+    events, towns = common.events(spark, root), common.cities(spark, root)
+    merged = tables.days()
+    days = sorted(r["date"] for r in events.select("date").distinct().collect() if r["date"] not in merged)
+    for i in range(0, len(days), batch_days):
+        batch, part = days[i : i + batch_days], new_part()
+        merge(tables, events.where(F.col("date").isin(batch)), towns, part)
+        tables.commit(part, batch)
+        if len(tables.parts()) > MERGE_AFTER:
+            part = new_part()
+            replace(tables, part)
+            tables.commit(part, replaces=True)
 
-def _pending_batches(spark: SparkSession, root: str, out_root: str, batch_days: int) -> list[list[_dt.date]]:
-    """Landing days not merged yet, in order, grouped in batches of consecutive days."""
-    days = [
-        r["date"]
-        for r in common.events(spark, root).select("date").distinct().orderBy("date").collect()
-    ]
-    done = _merged_days(spark, out_root)
-    todo = [d for d in days if d not in done]
-    return [todo[i:i + batch_days] for i in range(0, len(todo), batch_days)]
 
+# Zone activity --------------------------------------------------------------------------
 
-def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+ZONE_STATE = "week date, city string, sender long, messages long, reactions long, subscriptions long, month date"
+ZONE_MART = "month date, week date, city string, " + ", ".join(f"{c} long" for c in ZONE_MEASURES)
+ZONE_COUNTS = ("messages", "reactions", "subscriptions")
 
 
-# Zone activity --------------------------------------------------------------------------
-
-ZONE_STATE = T.StructType(
-    [
-        T.StructField("week", T.DateType()), T.StructField("city", T.StringType()),
-        T.StructField("sender", T.LongType()), T.StructField("landing_date", T.DateType()),
-        T.StructField("messages", T.LongType()), T.StructField("reactions", T.LongType()),
-        T.StructField("subscriptions", T.LongType()), T.StructField("month", T.DateType()),
-    ]
-)
+def _zone_totals(state: DataFrame) -> DataFrame:
+    """Counts by sender, week and town; those of different updates add up."""
+    return state.groupBy("month", "week", "city", "sender").agg(*[F.sum(c).alias(c) for c in ZONE_COUNTS])
 
 
 def _zone_rows_from_state(state: DataFrame) -> DataFrame:
-    """Zone mart rows from the state of whole months."""
-    pre = state.groupBy("month", "week", "city", "sender").agg(
-        F.sum("messages").alias("messages"), F.sum("reactions").alias("reactions"),
-        F.sum("subscriptions").alias("subscriptions"),
-    )
+    """Zone mart rows of the towns and months whose whole state is given."""
+    pre = _zone_totals(state)
     weekly = pre.groupBy("month", "week", "city").agg(
         F.sum("messages").alias("week_message"), F.sum("reactions").alias("week_reaction"),
         F.sum("subscriptions").alias("week_subscription"),
@@ -94,100 +84,110 @@ def _zone_rows_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_zone_days(spark: SparkSession, root: str, out_root: str, days: list[_dt.date]) -> None:
-    """Merge the rows that landed on ``days`` into the zone state and rewrite the months they
-    touch in ``<out_root>/mart``."""
-    ev = common.events(spark, root).where(F.col("date").isin(days) & F.col("ts").isNotNull())
-    located = nearest_city(ev.select("date", "event_type", "message_from", "ts", "lat", "lon"),
-                           common.cities(spark, root))
+def merge_zone_days(tables: Versions, events: DataFrame, towns: DataFrame, part: str) -> None:
+    """Add the counts of newly landed ``events``, and new mart rows for the towns and months they touch."""
+    ev = events.where(F.col("ts").isNotNull()).select("event_type", "message_from", "ts", "lat", "lon")
     sender = F.when(F.col("event_type") == "message", F.col("message_from"))
-    delta = located.groupBy(
-        week_start("ts").alias("week"), "city", sender.alias("sender"), F.col("date").alias("landing_date"),
-        month_start("ts").alias("month"),
-    ).agg(
-        F.count_if(F.col("event_type") == "message").alias("messages"),
-        F.count_if(F.col("event_type") == "reaction").alias("reactions"),
-        F.count_if(F.col("event_type") == "subscription").alias("subscriptions"),
-    )
-    work_dir(spark)
-    delta = delta.checkpoint(eager=True)
-    months = [r["month"] for r in delta.select("month").distinct().collect()]
-    if not months:
-        return
-    state_path = f"{out_root}/state"
-    old = _read_or_empty(spark, state_path, ZONE_STATE).where(F.col("month").isin(months))
-    kept = old.where(~F.col("landing_date").isin(days))
-    state = kept.unionByName(delta.select(*[f.name for f in ZONE_STATE.fields])).checkpoint(eager=True)
-    _overwrite_partitions(state, state_path, "month")
-    _overwrite_partitions(_zone_rows_from_state(state), f"{out_root}/mart", "month")
-
-
-def zone_activity_upsert(spark: SparkSession, root: str, out_root: str | None = None,
-                         batch_days: int = 7) -> DataFrame:
-    """Cumulative zone activity kept up to date by merging landing days in order.
+    kind = lambda name: F.count_if(F.col("event_type") == name)
+    counts = nearest_city(ev, towns).groupBy(week_start("ts").alias("week"), "city", sender.alias("sender"), month_start("ts").alias("month")).agg(
+        kind("message").alias("messages"), kind("reaction").alias("reactions"), kind("subscription").alias("subscriptions"))
+    tables.write(counts, "state", part, ["month"])
+    spark = tables.spark
+    touched = spark.read.schema(ZONE_STATE).parquet(f"{tables.root}/state/{part}").select("month", "city").distinct()
+    months = [r["month"] for r in touched.select("month").distinct().collect()]
+    # Only folders of these months are read.
+    state = tables.read("state", ZONE_STATE, (0, part)).where(F.col("month").isin(months)).join(touched, ["month", "city"], "left_semi")
+    tables.write(_zone_rows_from_state(state), "mart", part)
 
-    Each merge rewrites only the months its rows fall in; ``batch_days`` consecutive landing
-    days are merged together (each still exactly once). Returns the resulting table."""
-    out_root = out_root or scratch_dir(spark, "zone-upsert")
-    for batch in _pending_batches(spark, root, out_root, batch_days):
-        merge_zone_days(spark, root, out_root, batch)
-        _record(spark, out_root, batch)
-    mart = spark.read.parquet(f"{out_root}/mart")
-    return mart.select("month", "week", "city", *ZONE_MEASURES)
 
+def replace_zone_parts(tables: Versions, part: str) -> None:
+    tables.write(_zone_totals(tables.read("state", ZONE_STATE)), "state", part, ["month"])
+    tables.write(latest(tables.read("mart", ZONE_MART), ["month", "week", "city"]), "mart", part)
 
-# User mart -------------------------------------------------------------------------------
 
-USER_BUCKETS = 64
-
-USER_STATE = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("city_id", T.IntegerType()), T.StructField("city", T.StringType()),
-        T.StructField("timezone", T.StringType()), T.StructField("landing_date", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+def zone_activity_upsert(spark: SparkSession, root: str, out_root: str | None = None, batch_days: int = 7) -> DataFrame:
+    """Cumulative zone activity kept up to date by merging landing days in order.
 
+    ``batch_days`` consecutive landing days are merged together, each exactly once. A batch writes only the
+    rows of the towns and months that it touches. Returns the resulting table."""
+    tables = Versions(spark, out_root or scratch_dir(spark, "zone-upsert"))
+    merge_pending_days(spark, root, tables, batch_days, merge_zone_days, replace_zone_parts)
+    return latest(tables.read("mart", ZONE_MART), ["month", "week", "city"]).select("month", "week", "city", *ZONE_MEASURES)
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(USER_BUCKETS)).cast("int")
 
+# User mart -------------------------------------------------------------------------------
 
-def merge_user_days(spark: SparkSession, root: str, out_root: str, days: list[_dt.date],
-                    min_days: int = 28) -> None:
-    """Merge the messages that landed on ``days`` into the located-message state and rebuild
-    the mart rows of the user buckets they touch."""
-    ev = common.events(spark, root).where(F.col("date").isin(days))
-    located = common.located_messages(ev, common.cities(spark, root))
-    delta = located.select(
-        "user_id", "ts", "city_id", "city", "timezone", F.col("date").alias("landing_date"),
-        _bucket("user_id").alias("bucket"),
-    )
-    work_dir(spark)
-    delta = delta.checkpoint(eager=True)
-    buckets = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    state_path = f"{out_root}/state"
-    old = _read_or_empty(spark, state_path, USER_STATE).where(F.col("bucket").isin(buckets))
-    kept = old.where(~F.col("landing_date").isin(days))
-    state = kept.unionByName(delta).checkpoint(eager=True)
-    _overwrite_partitions(state, state_path, "bucket")
-    mart = build_user_mart(state, min_days).withColumn("bucket", _bucket("user_id"))
-    _overwrite_partitions(mart, f"{out_root}/mart", "bucket")
+TOWN = "city_id: int, city: string"
+POINTS = "user_id long, ts timestamp_ntz, city_id int, city string, timezone string, day date"
+DAYS = f"user_id long, day date, route array<struct<{TOWN}>>, towns array<struct<last_ts: timestamp_ntz, {TOWN}, timezone: string>>"
+USER_MART = "user_id long, act_city string, home_city string, travel_array array<string>, travel_count long, local_time timestamp_ntz"
+
+
+def day_summaries(points: DataFrame) -> DataFrame:
+    """``user_id, day, route, towns``: the towns of a user's day in the order of visits, and each town's last
+    message. Summaries of several days merge without the messages behind them."""
+    points = points.select("user_id", "day", "ts", "city_id", "city", "timezone").distinct()
+    # Only the start of each visit is collected; the scan is cut by the hour.
+    steps = with_previous(points, ["user_id", "day"], ["ts", "city_id"], ["city_id"], span=F.date_trunc("hour", "ts"))
+    starts = steps.where(~F.col("city_id").eqNullSafe(F.col("prev_city_id")))
+    routes = starts.groupBy("user_id", "day").agg(F.sort_array(F.collect_list(F.struct("ts", "city_id", "city"))).alias("route"))
+    last = points.groupBy("user_id", "day", "city_id", "city", "timezone").agg(F.max("ts").alias("last_ts"))
+    towns = last.groupBy("user_id", "day").agg(F.collect_list(F.struct("last_ts", "city_id", "city", "timezone")).alias("towns"))
+    route = F.transform("route", lambda x: F.struct(x["city_id"], x["city"])).alias("route")
+    return routes.join(towns, ["user_id", "day"]).select("user_id", "day", route, "towns")
+
+
+def without_repeats(values: Column) -> Column:
+    """An array without elements that equal the one before them; none may be NULL."""
+    before = F.concat(F.array(F.lit(None)), values)
+    return F.filter(F.zip_with(values, before, lambda a, b: F.when(~a.eqNullSafe(b), a)), lambda x: x.isNotNull())
+
+
+def profiles_from_days(days: DataFrame, min_days: int = 28) -> DataFrame:
+    """Rows of the user mart from all :func:`day_summaries` of its users."""
+    presence = days.select("user_id", "day", F.inline("towns"))
+    homes = mobility.home_city(mobility.city_streaks(presence, min_days), min_days)
+    whole = days.groupBy("user_id").agg(
+        F.max(F.array_max("towns")).alias("last"), F.sort_array(F.collect_list(F.struct("day", "route"))).alias("routes"))
+    whole = whole.select("user_id", "last", without_repeats(F.flatten(F.transform("routes", lambda d: d["route"]))).alias("route"))
+    return whole.join(homes.select("user_id", "home_city"), "user_id", "left").select(
+        "user_id", F.col("last.city").alias("act_city"), "home_city", F.transform("route", lambda t: t["city"]).alias("travel_array"),
+        F.size("route").cast("long").alias("travel_count"), local_time(F.col("last.last_ts"), F.col("last.timezone")).alias("local_time"))
+
+
+def user_merger(min_days: int) -> Callable[[Versions, DataFrame, DataFrame, str], None]:
+    def merge(tables: Versions, events: DataFrame, towns: DataFrame, part: str) -> None:
+        """Add newly landed messages, new summaries of the days of users that they fall in, and new mart
+        rows of these users."""
+        located = common.located_messages(events, towns).select("user_id", "ts", "city_id", "city", "timezone", F.to_date("ts").alias("day"))
+        tables.write(located.distinct(), "points", part, ["day"])
+        touched = tables.spark.read.schema(POINTS).parquet(f"{tables.root}/points/{part}").select("user_id", "day").distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        # Only folders of these days are read.
+        points = tables.read("points", POINTS, (0, part)).where(F.col("day").isin(days)).join(touched, ["user_id", "day"], "left_semi")
+        tables.write(day_summaries(points), "days", part)
+        number = max((n for n, _ in tables.parts()), default=0) + 1
+        own = tables.read("days", DAYS, (number, part)).join(touched.select("user_id").distinct(), "user_id", "left_semi")
+        tables.write(profiles_from_days(latest(own, ["user_id", "day"]), min_days), "mart", part)
+
+    return merge
+
+
+def replace_user_parts(tables: Versions, part: str) -> None:
+    tables.write(tables.read("points", POINTS).drop("__number").distinct(), "points", part, ["day"])
+    tables.write(latest(tables.read("days", DAYS), ["user_id", "day"]), "days", part)
+    tables.write(latest(tables.read("mart", USER_MART), ["user_id"]), "mart", part)
 
 
 def user_mart_upsert(spark: SparkSession, root: str, out_root: str | None = None, batch_days: int = 7,
                      min_days: int = 28) -> DataFrame:
-    """The user location profile maintained as landing days arrive, ending equal to a full
-    recompute over all days. Only the hash buckets of users with new messages are rebuilt."""
-    out_root = out_root or scratch_dir(spark, "user-upsert")
-    for batch in _pending_batches(spark, root, out_root, batch_days):
-        merge_user_days(spark, root, out_root, batch, min_days)
-        _record(spark, out_root, batch)
-    mart = spark.read.parquet(f"{out_root}/mart")
-    return mart.select("user_id", "act_city", "home_city", "travel_array", "travel_count", "local_time")
+    """The user location profile maintained as landing days arrive, ending equal to a full recompute over
+    all days. A batch reads the messages of the days that it touches and the day summaries of the users
+    that it touches, and writes only these users."""
+    tables = Versions(spark, out_root or scratch_dir(spark, "user-upsert"))
+    merge_pending_days(spark, root, tables, batch_days, user_merger(min_days), replace_user_parts)
+    return latest(tables.read("mart", USER_MART), ["user_id"]).select(
+        "user_id", "act_city", "home_city", "travel_array", "travel_count", "local_time")
 
 
 # Run-over-run comparisons ----------------------------------------------------------------
