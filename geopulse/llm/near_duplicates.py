@@ -1,14 +1,15 @@
 """Near-duplicate documents by ProbMinHash, banding, and exact verification.
 
-A document is the set of its five-word shingles; how often a shingle occurs does not matter, so a
-copy that repeats a passage many times stays like its original. Every shingle is a Poisson process
-of rate 1: its arrivals fall on random slots of the signature, and each slot keeps the earliest
-arrival of any shingle. Two signatures then agree in a slot with a probability equal to the Jaccard
-similarity of the documents' sets, the measure that links are defined on. A shingle stops as soon as
-its next arrival comes too late for every slot.
-
-Documents that agree in a whole band of slots meet in a bucket, and there the similarity of their
-shingle sets is computed exactly. Exact copies are folded before all this, so a group of copies
+A document is the set of its five-word shingles, each with the letters of its words as weight, so that
+long words tell more than short ones. How often a shingle occurs does not matter, so a copy that repeats
+a passage many times stays like its original. Every shingle is a Poisson process with its weight as rate:
+its arrivals fall on random slots of the signature, and each slot keeps the earliest arrival of any
+shingle. Two signatures then agree in a slot with a probability equal to the documents' similarity: the
+weight of the shingles they share over that of all their shingles. Links are defined on the same measure.
+A shingle stops as soon as its next arrival comes too late for every slot.
+
+Documents that agree in a whole band of slots meet in a bucket, and there their similarity is
+computed exactly. Exact copies are folded before all this, so a group of copies
 costs as much as one document.
 """
 
@@ -52,31 +53,33 @@ def word_codes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``(document, shingle)``, sorted, for the distinct shingles of many texts. Words are
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(document, shingle, weight)``, sorted, for the distinct shingles of many texts. Words are
     what white space separates, in lower case. A text of one to four words is one shingle."""
     words = [t.lower().split() for t in texts]
     size = np.array([len(w) for w in words], dtype=np.int64)
-    codes = word_codes([x for w in words for x in w])
-    codes = np.concatenate([codes, np.zeros(SHINGLE_WORDS, dtype=np.uint64)])
+    every = [x for w in words for x in w]
+    codes = np.concatenate([word_codes(every), np.zeros(SHINGLE_WORDS, dtype=np.uint64)])
+    letters = np.concatenate([np.fromiter(map(len, every), np.int64, len(every)), np.zeros(SHINGLE_WORDS, dtype=np.int64)])
     document = np.repeat(np.arange(len(texts)), size)
     place = np.arange(len(document)) - np.repeat(np.cumsum(size) - size, size)
     start = np.flatnonzero(place <= np.maximum(size - SHINGLE_WORDS, 0)[document])
-    shingle = np.full(len(start), 7, dtype=np.uint64)
+    shingle, weight = np.full(len(start), 7, dtype=np.uint64), np.zeros(len(start), dtype=np.int64)
     for i in range(SHINGLE_WORDS):
         inside = place[start] + i < size[document[start]]
         shingle = mix(shingle * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, codes[start + i], np.uint64(0)))
+        weight += np.where(inside, letters[start + i], 0)
     document = document[start]
     order = np.lexsort((shingle, document))
-    document, shingle = document[order], shingle[order]
+    document, shingle, weight = document[order], shingle[order], weight[order]
     first = np.flatnonzero(np.r_[True, (document[1:] != document[:-1]) | (shingle[1:] != shingle[:-1])][: len(order)])
-    return document[first], shingle[first]
+    return document[first], shingle[first], weight[first]
 
 
 def signatures(texts: list[str], slots: int = BANDS * BAND_SLOTS) -> tuple[np.ndarray, np.ndarray]:
     """ProbMinHash signatures, a row for each text, and the texts' numbers of distinct shingles.
     A text without words has zeros."""
-    document, shingle = shingles(texts)
+    document, shingle, weight = shingles(texts)
     size = np.bincount(document, minlength=len(texts))
     earliest = np.full(len(texts) * slots, np.inf)
     winner = np.zeros(len(texts) * slots, dtype=np.uint64)
@@ -84,13 +87,13 @@ def signatures(texts: list[str], slots: int = BANDS * BAND_SLOTS) -> tuple[np.nd
     while len(shingle):
         # The next arrival of every shingle that may still be in time, and its slot.
         seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log((seed >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54)
+        time = time - np.log((seed >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54) / weight
         at = document * slots + (mix(seed ^ np.uint64(0xD6E8FEB86659FD93)) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(earliest, at, time)
         won = earliest[at] == time
         winner[at[won]] = shingle[won]
         on = time < earliest.reshape(-1, slots).max(axis=1)[document]
-        document, shingle, time, seed = document[on], shingle[on], time[on], seed[on]
+        document, shingle, weight, time, seed = document[on], shingle[on], weight[on], time[on], seed[on]
     return winner.reshape(-1, slots), size
 
 
@@ -113,20 +116,25 @@ def banded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"size": size, "bands": keys})
 
 
-def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text."""
-    sets: list[np.ndarray] = []
+ShingleSet = tuple[np.ndarray, np.ndarray]
+
+
+def shingle_sets(texts: pd.Series) -> list[ShingleSet]:
+    """The sorted distinct shingles of each text, and their weights."""
+    sets: list[ShingleSet] = []
     for part in parts(texts):
-        document, shingle = shingles(part)
-        sets.extend(np.split(shingle, np.searchsorted(document, np.arange(1, len(part)))))
+        document, shingle, weight = shingles(part)
+        cuts = np.searchsorted(document, np.arange(1, len(part)))
+        sets.extend(zip(np.split(shingle, cuts), np.split(weight, cuts)))
     return sets
 
 
-def link(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
-    """Pairs that join every two sets with a Jaccard similarity of at least ``threshold``, directly
-    or through others: a spanning forest of the similarity graph, found breadth first."""
+def link(sets: list[ShingleSet], threshold: float) -> list[tuple[int, int]]:
+    """Pairs that join every two sets with a similarity of at least ``threshold``, directly or through
+    others: a spanning forest of the similarity graph, found breadth first."""
     left = np.arange(len(sets))
-    size = np.array([len(s) for s in sets])
+    number = np.array([len(shingle) for shingle, _ in sets])
+    size = np.array([weight.sum() for _, weight in sets])
     found, queue = [], []
     while len(left):
         if queue:
@@ -136,10 +144,10 @@ def link(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
         near = left[np.minimum(size[left], size[one]) >= threshold * np.maximum(size[left], size[one])]
         if not len(near):
             continue
-        items = np.concatenate([sets[i] for i in near])
-        at = np.minimum(np.searchsorted(sets[one], items), size[one] - 1)
-        begin = np.cumsum(size[near]) - size[near]
-        shared = np.add.reduceat((sets[one][at] == items).astype(np.int64), begin)
+        own, items = sets[one][0], np.concatenate([sets[i][0] for i in near])
+        at = np.minimum(np.searchsorted(own, items), len(own) - 1)
+        begin = np.cumsum(number[near]) - number[near]
+        shared = np.add.reduceat(np.where(own[at] == items, np.concatenate([sets[i][1] for i in near]), 0), begin)
         new = near[shared >= threshold * (size[near] + size[one] - shared)]
         found.extend((one, int(i)) for i in new)
         queue.extend(new.tolist())
@@ -207,7 +215,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``content`` is the text's :func:`content_key` and ``copies`` the number of rows with that text
     and id. ``group`` is the smallest id among all documents that a chain of links joins: equal
-    texts, and texts whose sets of shingles have a Jaccard similarity of at least ``threshold``.
+    texts, and texts with a similarity of at least ``threshold``.
     ``kept`` marks one row of each group, that with the smallest id (a null id counts as largest).
     Null texts and texts without words are like no other: their group is their own id and they are
     kept."""

@@ -8,9 +8,13 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def letters(shingles):
+    return sum(len(word) for shingle in shingles for word in shingle)
+
+
 def made_up_documents():
     rnd = random.Random(2)
-    word = lambda: "".join(rnd.choices("abcdefghij", k=5))
+    word = lambda: "".join(rnd.choices("abcdefghij", k=rnd.choice([2, 5, 12])))
     docs = []
     for _ in range(40):
         base = [word() for _ in range(rnd.choice([3, 30, 120]))]
@@ -36,7 +40,7 @@ def test_groups_equal_all_pairs(spark):
 
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+            if a and sets[j] and letters(a & sets[j]) >= 0.8 * letters(a | sets[j]):
                 root[find(i)] = find(j)
     groups = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -60,6 +64,9 @@ def test_signatures_estimate_jaccard():
     (x, y, z), _ = signatures([a, b, ""], 4096)
     true = len(shingle_set(a) & shingle_set(b)) / len(shingle_set(a) | shingle_set(b))
     assert abs((x == y).mean() - true) < 0.04 and not z.any()
+    # One shingle in common; the other has a word of twenty letters for one of five.
+    (x, y), _ = signatures(["aaaaa b c d e aaaaaaaaaaaaaaaaaaaa", "aaaaa b c d e"], 4096)
+    assert abs((x == y).mean() - 9 / 33) < 0.04
     # Five shingles, one of them twice, against that one.
     (x, y), _ = signatures(["p q r s t " * 2, "p q r s t"], 4096)
     assert abs((x == y).mean() - 1 / 5) < 0.04
