@@ -225,19 +225,19 @@ def repetition(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """The runs of each text, and its words, one space apart, without those that repeat an earlier period of
     a run. A null or empty text has no runs and collapses to an empty one."""
     for batch in texts:
-        out = []
         array = pa.array(batch, pa.string())
-        for part in text_parts(array):
+        for part in text_parts(array, size=2 << 20):
             words = split_words(array[part], lower=False)
             size = np.bincount(words.text, minlength=words.texts)
             text, runs = find_runs(words.place, size)
-            cut, end = np.searchsorted(text, np.arange(words.texts + 1)), np.cumsum(size)
+            cut, end, out = np.searchsorted(text, np.arange(words.texts + 1)), np.cumsum(size), []
             for i in range(words.texts):
                 own, place = runs[cut[i] : cut[i + 1]], words.place[end[i] - size[i] : end[i]]
                 if len(own):
                     place = place[~repeated_words(len(place), own)]
                 out.append(([dict(zip(("start", "length", "period"), run)) for run in own.tolist()], " ".join(map(words.distinct.__getitem__, place.tolist()))))
-        yield pd.DataFrame(out, columns=["runs", "collapsed"])
+            # In parts, so that few results are held at a time.
+            yield pd.DataFrame(out, columns=["runs", "collapsed"])
 
 
 def find_repetition(docs: DataFrame, text: str = "text", into: str = "repetition") -> DataFrame:

@@ -20,7 +20,7 @@ class Words:
     distinct: list[str]
 
 
-def text_parts(texts: pa.Array, size: int = 8 << 20) -> Iterator[slice]:
+def text_parts(texts: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
     """Slices of consecutive texts with about ``size`` bytes together. A longer text comes alone and whole."""
     total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
