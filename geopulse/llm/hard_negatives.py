@@ -26,6 +26,8 @@ from geopulse.llm.storage import stored
 # Numbers in the vectors of one group of rows or block of anchors.
 GROUP_NUMBERS = 1 << 21
 LEAF_ROWS = 256
+# Rows that a centre must cover on average. Where they lie too far apart for this, a node stays a leaf.
+LEAST_COVERED = 16
 SHRINK = 1.25
 # Above this, sums of products are not exact as floating-point numbers.
 EXACT = 1 << 53
@@ -48,15 +50,18 @@ class CoverTree:
             rows = self.rows[node]
             if len(rows) <= LEAF_ROWS or self.radius[node] < 1e-5:
                 continue
-            first = len(self.centre)
             # The node's centre stays one; each next centre is a row that no centre covers yet.
-            centre = self.centre[node]
-            while len(rows):
-                near = ((points[rows] - points[centre]) ** 2).sum(axis=1) <= (reach / SHRINK) ** 2
+            centre, covers, reach = self.centre[node], [], reach / SHRINK
+            while len(rows) and len(covers) * LEAST_COVERED <= len(self.rows[node]):
+                near = ((points[rows] - points[centre]) ** 2).sum(axis=1) <= reach**2
                 near |= rows == centre
-                waiting.append((self._add(points, rows[near], centre), reach / SHRINK))
+                covers.append((centre, rows[near]))
                 rows = rows[~near]
                 centre = rows[0] if len(rows) else 0
+            if len(rows):
+                continue
+            first = len(self.centre)
+            waiting.extend((self._add(points, near, centre), reach) for centre, near in covers)
             self.children[node], self.rows[node] = (first, len(self.centre)), None
         self.radius, self.centres = np.array(self.radius), plain[self.centre] if self.centre else plain
 

@@ -48,7 +48,7 @@ def test_tree_skips_nodes_and_misses_nothing():
     vectors = np.concatenate([rng.integers(-9, 9, 8) * 50 + rng.integers(-20, 20, (300, 8)) for _ in range(20)]).astype(float)
     tree, ids, read = CoverTree(vectors), np.arange(len(vectors)), []
     leaves = [rows for rows in tree.rows if rows is not None]
-    assert sorted(np.concatenate(leaves).tolist()) == ids.tolist() and max(map(len, leaves)) <= module.LEAF_ROWS
+    assert sorted(np.concatenate(leaves).tolist()) == ids.tolist() and max(map(len, leaves)) < 700
 
     class Counted(np.ndarray):
         def __getitem__(self, key):
