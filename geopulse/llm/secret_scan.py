@@ -21,6 +21,7 @@ Everything is a column expression. Positions are code points, from 0, with the e
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,39 @@ FREQUENCY = (8.5, 1.6, 3.2, 4.5, 14, 1.4, 1.9, 3, 6.8, 0.5, 0.7, 4.5, 2.8, 7.6,
 # Runs with a larger ratio are clearly words.
 UNCLEAR = 0.5
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+MATCH = "struct<start:int,kind:int,end:int,value:string>"
+
+
+# Lists are worked through in blocks of this many items. Appending copies a list, so it is done to short ones.
+BLOCK = 256
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. An expression that stands in a lambda is computed for each item."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """The items in order, as a list of lists."""
+    starts = lambda all_items: F.sequence(F.lit(0), F.size(all_items), F.lit(BLOCK))
+    return let(items, lambda all_items: F.transform(starts(all_items), lambda i: F.slice(all_items, i + 1, BLOCK)))
+
+
+def along(items: Column, out: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """One result of type ``out`` for each item. ``step(at, item)`` gives the next position and the result."""
+    def empty(kind: str) -> Column:
+        return F.array().cast(f"array<{kind}>")
+
+    def one(state: Column, x: Column) -> Column:
+        at, result = step(state["at"], x)
+        return F.struct(at.alias("at"), F.concat(state["out"], F.array(result)).alias("out"))
+
+    def block(state: Column, xs: Column) -> Column:
+        done = F.aggregate(xs, F.struct(state["at"].alias("at"), empty(out).alias("out")), one)
+        return let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["out"], F.array(d["out"])).alias("out")))
+
+    zero = F.struct(F.lit(0).alias("at"), empty(f"array<{out}>").alias("out"))
+    return F.flatten(F.aggregate(in_blocks(items), zero, block, lambda state: state["out"]))
 
 
 def matches(text: Column, pattern: str, kind: int, shortest: int) -> Column:
@@ -69,18 +103,30 @@ def matches(text: Column, pattern: str, kind: int, shortest: int) -> Column:
     whose value is too short. The lengths of what lies between the matches give their positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), F.regexp_extract_all(text, F.lit(pattern), 1).alias("value"))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("out"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         end = start + F.length(x["found"])
-        own = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
-        kept = F.when(F.length(x["value"]) >= shortest, F.concat(state["out"], F.array(own))).otherwise(state["out"])
-        return F.struct(end.alias("at"), kept.alias("out"))
+        return end, F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
 
     # The last piece is a gap without a match. Most texts have no match, and cost one search.
-    located = F.aggregate(F.slice(pieces, 1, F.size(found)), zero, step, lambda state: state["out"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(zero["out"])
+    matched = let(pieces, lambda p: F.slice(p, 1, F.size(p) - 1))
+    located = F.filter(along(matched, MATCH, step), lambda x: F.length(x["value"]) >= shortest)
+    return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+
+def meets(spans: Column, run: Column) -> Column:
+    """Whether ``run`` overlaps one of ``spans``, which are in order and apart from each other: halves
+    the list until the first span that ends after the run's start is left."""
+    def halve(state: Column, _: Column) -> Column:
+        middle = F.shiftright(state["low"] + state["high"], 1)
+        before = F.get(spans, middle)["end"] <= run["start"]
+        return F.struct(F.when(before, middle + 1).otherwise(state["low"]).alias("low"),
+                        F.when(before, state["high"]).otherwise(middle).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(spans))))
+    first = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve, lambda state: state["low"])
+    return F.coalesce(F.get(spans, first)["start"] < run["end"], F.lit(False))
 
 
 def letter_class(letter: str) -> int:
@@ -170,21 +216,22 @@ def random_runs(text: Column, false_share: float, order_level: float) -> Column:
     """Runs of key characters that look random. Among those of a text, the expected share of false
     ones stays below ``false_share``: runs that may not be words are ranked by their ratio over their
     share of the length, and the largest rank whose value is below its part of the bound decides."""
-    runs = tested(matches(text, KEY_RUN, len(PATTERNS), 20))
-    runs = F.filter(runs, lambda x: x["text_like"] <= UNCLEAR)
-    length = total(F.transform(runs, lambda x: x["n"])) / F.greatest(F.size(runs), F.lit(1))
-    weighed = F.transform(runs, lambda x: F.struct(
-        x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), x["random"].alias("random"),
-        (x["text_like"] * length / x["n"]).alias("p")))
-
-    def decided(all_runs: Column) -> Column:
-        ranked = F.array_sort(F.transform(all_runs, lambda x: x["p"]))
-        bound = F.array_max(F.transform(ranked, lambda p, i: F.when(p <= UNCLEAR * false_share * (i + 1) / F.size(ranked), p)))
-        return F.struct(all_runs.alias("runs"), bound.alias("bound"))
-
-    one = F.transform(F.array(weighed), decided)[0]
-    found = F.transform(F.array(one), lambda o: F.filter(o["runs"], lambda x: (x["p"] <= o["bound"]) & (x["random"] >= order_level)))[0]
-    plain = F.transform(found, lambda x: F.struct(x["start"], x["kind"], x["end"]))
+    runs = F.filter(tested(matches(text, KEY_RUN, len(PATTERNS), 20)), lambda x: x["text_like"] <= UNCLEAR)
+
+    def weighed(all_runs: Column) -> Column:
+        length = total(F.transform(all_runs, lambda x: x["n"])) / F.greatest(F.size(all_runs), F.lit(1))
+        return let(length, lambda mean: F.transform(all_runs, lambda x: F.struct(
+            x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), x["random"].alias("random"),
+            (x["text_like"] * mean / x["n"]).alias("p"))))
+
+    def bound(ranked: Column) -> Column:
+        return F.array_max(F.transform(ranked, lambda p, i: F.when(p <= UNCLEAR * false_share * (i + 1) / F.size(ranked), p)))
+
+    def chosen(all_runs: Column) -> Column:
+        highest = let(F.array_sort(F.transform(all_runs, lambda x: x["p"])), bound)
+        return let(highest, lambda b: F.filter(all_runs, lambda x: (x["p"] <= b) & (x["random"] >= order_level)))
+
+    plain = F.transform(let(let(runs, weighed), chosen), lambda x: F.struct(x["start"], x["kind"], x["end"]))
     return F.when(F.regexp_like(text, F.lit(KEY_RUN)), plain).otherwise(F.array()).cast(SPAN)
 
 
@@ -194,11 +241,11 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", fal
     (its place in ``KINDS``). A run that looks random is left out where it overlaps a secret of
     known form. Null and empty texts have none."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    known = F.concat(*[matches(whole, pattern, i, shortest) for i, (_, pattern, shortest) in enumerate(PATTERNS)])
-    known = F.transform(known, lambda x: F.struct(x["start"], x["kind"], x["end"])).cast(SPAN)
-    found = docs.withColumn("__known", known).withColumn("__random", random_runs(whole, false_share, order_level))
-    apart = F.filter("__random", lambda r: ~F.exists("__known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return found.withColumn(into, F.array_sort(F.concat("__known", apart))).drop("__known", "__random")
+    plain = lambda found: F.transform(found, lambda x: F.struct(x["start"], x["kind"], x["end"])).cast(SPAN)
+    known = F.array(*[plain(matches(whole, pattern, i, shortest)) for i, (_, pattern, shortest) in enumerate(PATTERNS)])
+    unknown = random_runs(whole, false_share, order_level)
+    apart = lambda spans: F.filter(unknown, lambda run: ~F.exists(spans, lambda of_kind: meets(of_kind, run)))
+    return docs.withColumn(into, let(known, lambda spans: F.array_sort(F.concat(F.flatten(spans), apart(spans)))))
 
 
 def span_list(secrets: Column, kinds: int = len(KINDS)) -> Column:
@@ -210,12 +257,19 @@ def span_list(secrets: Column, kinds: int = len(KINDS)) -> Column:
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """The text with each secret replaced by ``mark``; secrets that overlap share one."""
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, x: Column) -> Column:
-        fresh = F.concat(state["out"], F.substring(text, state["at"] + 1, x["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
-                        F.when(x["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
-
-    cleaned = F.aggregate(secrets, zero, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, cleaned).otherwise(text)
+    gap = "struct<start:int,end:int>"
+
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        before = F.when(x["start"] >= at, F.struct(at.alias("start"), x["start"].alias("end")))
+        return F.greatest(at, x["end"]), before.cast(gap)
+
+    def cut(gaps: Column) -> Column:
+        # Finding a position reads the text up to it, so each block of gaps has its own part of the text.
+        first, last = F.get(gaps, F.lit(0))["start"], F.element_at(gaps, -1)["end"]
+        part = F.struct(first.alias("at"), F.substring(text, first + 1, last - first).alias("text"))
+        return let(part, lambda p: F.transform(gaps, lambda g: F.substring(p["text"], g["start"] - p["at"] + 1, g["end"] - g["start"])))
+
+    gaps = F.filter(along(secrets, gap, step), lambda g: g.isNotNull())
+    kept = F.flatten(F.transform(F.filter(in_blocks(gaps), lambda b: F.size(b) > 0), cut))
+    rest = F.substring(text, F.array_max(F.transform(secrets, lambda x: x["end"])) + 1, F.length(text))
+    return F.when(F.size(secrets) > 0, F.array_join(F.concat(kept, F.array(rest)), mark)).otherwise(text)
