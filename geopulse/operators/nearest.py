@@ -113,7 +113,7 @@ def nearest_city(
     la, lo = F.col(lat), F.col(lon)
     best_col = "__nearest"
     if n_towns == 0:
-        return base.limit(0).select(
+        return base.where(F.lit(False)).select(
             "*",
             F.lit(None).cast("int").alias(prefix + "city_id"),
             F.lit(None).cast("string").alias(prefix + "city"),

@@ -195,13 +195,12 @@ def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_clean_events(spark: SparkSession, events_path: str, out_root: str, landing_date=None) -> str:
-    """Load the raw log into ``<out_root>/events`` (partitioned by event day, then landing day)
+    """Load the raw log into ``<out_root>/events`` (partitioned by landing day, then event day)
     and rejected rows into ``<out_root>/rejected`` (by landing day).
 
     With ``landing_date`` given, only that landing day is (re)loaded: rows whose payload was
-    already delivered on an earlier day are repeats and are left out, and dynamic partition
-    overwrite replaces just the partitions that day produces - so reloading a landing date
-    replaces what it produced and nothing else."""
+    already delivered on an earlier day are repeats and are left out. The day's whole folder is
+    overwritten, so event days that it no longer has disappear, and other days stay."""
     raw = read_event_log(spark, events_path)
     if landing_date is not None:
         day = parse_day(landing_date)
@@ -210,9 +209,13 @@ def write_clean_events(spark: SparkSession, events_path: str, out_root: str, lan
         same = [raw[c].eqNullSafe(prior[c]) for c in ("event", "event_type", "lat", "lon")]
         raw = raw.join(prior, same, "left_anti")
     clean, rejected = clean_events(raw)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clean.write.mode("overwrite").partitionBy("event_date", "landing_date").parquet(f"{out_root}/events")
-    rejected.write.mode("overwrite").partitionBy("date").parquet(f"{out_root}/rejected")
+    for rows, name, landed, by in ((clean, "events", "landing_date", ["event_date"]), (rejected, "rejected", "date", [])):
+        path = f"{out_root}/{name}"
+        if landing_date is None:
+            by = [landed, *by]
+        else:
+            path, rows = f"{path}/{landed}={day}", rows.drop(landed)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
     return f"{out_root}/events"
 
 

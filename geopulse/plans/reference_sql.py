@@ -563,6 +563,48 @@ WHERE m.message_to <> m.message_from
 GROUP BY ALL"""
 
 
+REGISTRATION_RETENTION_SQL = _with(_TOWNS, _EVENTS, _MSGS, _located("msgs")) + """
+, weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM located),
+cohorts AS (SELECT user_id, city, CAST(date_trunc('week', ts) AS DATE) AS cohort_week FROM located
+            QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, city_id) = 1),
+sizes AS (SELECT city, cohort_week, count(*) AS registered FROM cohorts GROUP BY ALL),
+spine AS (SELECT city, cohort_week, registered, CAST(unnest(range(0, (SELECT max(week) FROM weeks) - cohort_week + 1, 7)) AS INTEGER) AS days FROM sizes)
+SELECT s.city, s.cohort_week, CAST(days / 7 AS INTEGER) AS weeks_later, registered, count(w.user_id) AS active,
+       count(w.user_id) / registered AS retention
+FROM spine s LEFT JOIN (SELECT * FROM cohorts JOIN weeks USING (user_id)) w
+  ON w.city = s.city AND w.cohort_week = s.cohort_week AND w.week = s.cohort_week + s.days
+GROUP BY s.city, s.cohort_week, days, registered"""
+
+
+TRENDING_WORDS_SQL = _with(
+    _TOWNS,
+    """
+said AS (
+  SELECT row_number() OVER () AS rid, event.message_from AS user_id, TRY_CAST(event.datetime AS TIMESTAMP) AS ts, lat, lon, event.message AS message
+  FROM geo_events
+  WHERE event_type = 'message' AND event.message IS NOT NULL AND event.message_from IS NOT NULL
+    AND TRY_CAST(event.datetime AS TIMESTAMP) IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+)""",
+    _located("said"),
+) + """
+, used AS (SELECT city, CAST(date_trunc('week', ts) AS DATE) AS week, user_id,
+                  unnest(regexp_extract_all(lower(message), '[\\p{L}\\p{Nd}][\\p{L}\\p{Nd}\\p{M}]*')) AS word FROM located),
+n AS (SELECT city, week, word, count(DISTINCT user_id) AS senders FROM used GROUP BY ALL),
+rise AS (SELECT a.*, coalesce(b.senders, 0) AS prev_senders FROM n a
+         LEFT JOIN n b ON b.city = a.city AND b.word = a.word AND b.week = a.week - 7)
+SELECT city, week, CAST(row_number() OVER (PARTITION BY city, week ORDER BY senders - prev_senders DESC, senders DESC, word) AS INTEGER) AS rank,
+       word, senders, prev_senders
+FROM rise WHERE senders > prev_senders QUALIFY rank <= 10"""
+
+
+RECOMMENDATION_OUTCOMES_SQL = "WITH recs AS (" + _recommendations("2022-03-03", 31) + """),
+sent AS (SELECT greatest(event.message_from, event.message_to) AS l, least(event.message_from, event.message_to) AS r,
+                TRY_CAST(event.datetime AS TIMESTAMP) AS ts FROM geo_events WHERE event_type = 'message')
+SELECT user_left, user_right, count(ts) AS messages, min(ts) AS first_contact
+FROM recs LEFT JOIN sent ON l = user_left AND r = user_right AND CAST(ts AS DATE) > DATE '2022-03-03'
+GROUP BY ALL"""
+
+
 LOAD_EVENT_LOG_SQL = """
 WITH ok AS (
   SELECT * FROM geo_events

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from geopulse.functions.ids import actor_by_kind
 from geopulse.functions.time import local_time, month_start, week_start
 from geopulse.operators import activity, mobility
 from geopulse.operators.nearest import nearest_city
 from geopulse.plans import common
+from geopulse.sources.events import dated_messages
 
 
 def _located_events(spark: SparkSession, root: str, end_date=None, depth=None) -> DataFrame:
@@ -150,3 +152,48 @@ def approx_activity_quantiles(spark: SparkSession, root: str, accuracy: int = 10
         F.col("__q")[2].cast("bigint").alias("p99"),
         F.col("max").cast("bigint").alias("max"),
     )
+
+
+def registration_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each week's newcomers to a town are still writing, from anywhere, one, two or
+    more weeks later. Weeks up to the log's last one have a row, also if nobody wrote."""
+    located = common.located_messages(common.events(spark, root), common.cities(spark, root))
+    weeks = located.groupBy("user_id", week_start("ts").alias("week")).agg(F.min(F.struct("ts", "city_id", "city")).alias("first"))
+    cohorts = weeks.groupBy("user_id").agg(F.min("first").alias("first")).select(
+        "user_id", "first.city", week_start("first.ts").alias("cohort_week")
+    )
+    last = F.lit(weeks.agg(F.max("week")).first()[0]).cast("date")
+    since = lambda week: F.floor(F.datediff(week, "cohort_week") / 7).cast("int")
+    registered = cohorts.groupBy("city", "cohort_week").agg(F.count(F.lit(1)).alias("registered"))
+    spine = registered.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), since(last))))
+    active = weeks.join(cohorts, "user_id").groupBy("city", "cohort_week", since(F.col("week")).alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active")
+    )
+    found = spine.join(active, ["city", "cohort_week", "weeks_later"], "left").withColumn("active", F.coalesce("active", F.lit(0).cast("bigint")))
+    return found.select("city", "cohort_week", "weeks_later", "registered", "active", (F.col("active") / F.col("registered")).alias("retention"))
+
+
+# A letter or digit, and the letters, digits and combining marks that follow it.
+WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
+def trending_words(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """What each town starts talking about: per week the ``top`` words whose number of users rose
+    most since the week before.
+
+    Users are counted in two steps, so a word that everybody uses is spread over many tasks. A
+    week's counts also serve as the next week's comparison, so messages are read once."""
+    said = dated_messages(common.events(spark, root)).where(F.col("message").isNotNull())
+    located = nearest_city(said.select("message_from", "ts", "lat", "lon", "message"), common.cities(spark, root))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(WORD), F.lit(0)))
+    used = located.select("city", week_start("ts").alias("week"), "message_from", F.explode(words).alias("word")).distinct()
+    counts = used.groupBy("city", "week", "word").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    both = counts.select("city", "word", F.inline(F.array(
+        F.struct("week", F.col("n").alias("senders"), none.alias("prev_senders")),
+        F.struct(F.date_add("week", 7).alias("week"), none.alias("senders"), F.col("n").alias("prev_senders")),
+    )))
+    weekly = both.groupBy("city", "week", "word").agg(F.sum("senders").alias("senders"), F.sum("prev_senders").alias("prev_senders"))
+    order = Window.partitionBy("city", "week").orderBy((F.col("senders") - F.col("prev_senders")).desc(), F.col("senders").desc(), "word")
+    ranked = weekly.where(F.col("senders") > F.col("prev_senders")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select("city", "week", "rank", "word", "senders", "prev_senders")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geopulse.plans import marts, models, quality
 from geopulse.sources.cities import RAW_CITY_SCHEMA
 from geopulse.sources.sinks import mart_path, read_existing
+from geopulse.sources.versions import Versions
 from geopulse.streaming import jobs
 
 
@@ -109,3 +110,36 @@ def test_a_line_of_dense_cells_is_one_hotspot(spark, scratch):
     line = [B.message(1, "2022-03-01 10:00:00", at=(-33.9 + 0.004 * i, 151.2)) for i in range(40) for _ in range(3)]
     root = write_root(spark, scratch, [*line, *[B.message(2, "2022-03-01 10:00:00", "Gamma")] * 3])
     assert sorted(r["events"] for r in models.location_clusters(spark, root, 0.5, 3).collect()) == [3, 120]
+
+
+def test_reload_drops_event_days_that_a_landing_day_no_longer_has(spark, scratch):
+    kept = [B.message(1, "2022-03-01 10:00:00", "Alpha"), B.message(1, "2022-03-02 10:00:00", "Alpha")]
+    bad = B.event("wrong", "2022-03-02 10:00:00", None, None)
+    first = write_root(spark, os.path.join(scratch, "first"), [*kept, bad, B.message(2, "2022-02-28 10:00:00", "Beta", landed="2022-03-02")])
+    second = write_root(spark, os.path.join(scratch, "second"), kept)
+    out, expected = os.path.join(scratch, "clean"), os.path.join(scratch, "expected")
+    quality.write_clean_events(spark, f"{first}/geo_events.parquet", out)
+    assert spark.read.parquet(f"{out}/events").count() == 3 and spark.read.parquet(f"{out}/rejected").count() == 1
+    quality.write_clean_events(spark, f"{second}/geo_events.parquet", out, "2022-03-02")
+    quality.write_clean_events(spark, f"{second}/geo_events.parquet", expected)
+    assert rows_of(spark.read.parquet(f"{out}/events")) == rows_of(spark.read.parquet(f"{expected}/events"))
+    assert read_existing(spark, f"{out}/rejected", "event_type string").isEmpty()
+
+
+def test_user_streams_continue_after_a_stop_and_write_touched_users_only(spark, scratch):
+    root = write_root(spark, scratch, [])
+    towns, landing = f"{root}/geo_cities.parquet", os.path.join(scratch, "landing")
+    days = [
+        [B.message(1, "2022-03-01 10:00:00", "Alpha"), B.message(2, "2022-03-01 10:00:00", "Beta"), B.message(3, "2022-03-01 09:00:00", "Beta")],
+        # User 1 moves on; an old message of user 2 lands late.
+        [B.message(1, "2022-03-02 10:00:00", "Gamma"), B.message(2, "2022-02-20 10:00:00", "Alpha", landed="2022-03-02")],
+    ]
+    for rows in days:
+        B.raw_events(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        now = jobs.stream_current_city(spark, landing, towns, f"{scratch}/now")
+        first = jobs.stream_registrations(spark, landing, towns, f"{scratch}/first")
+    assert {(r["user_id"], r["act_city"]) for r in now.collect()} == {(1, "Gamma"), (2, "Beta"), (3, "Beta")}
+    assert {(r["user_id"], r["city"], str(r["first_landing"])) for r in first.collect()} == {
+        (1, "Alpha", "2022-03-01"), (2, "Alpha", "2022-03-01"), (3, "Beta", "2022-03-01")}
+    _, newest = Versions(spark, f"{scratch}/now").parts()[-1]
+    assert {r["user_id"] for r in spark.read.parquet(f"{scratch}/now/rows/{newest}").collect()} == {1, 2}
