@@ -182,3 +182,23 @@ def test_most_shared_equals_all_pairs(spark):
         expected += [(c, rank, o, -n, len(own), len(users[o])) for rank, (n, o) in enumerate(others[:4], 1)]
     for largest in (1, 6, 100):
         assert sorted(map(tuple, most_shared(rows, 4, largest, chunk=5).collect())) == sorted(expected)
+
+
+def test_users_without_a_common_channel_leave_no_pair_to_shuffle(spark):
+    """A crowd in one place: only the pairs that share a channel leave the join, also for users of many channels."""
+    from geopulse.operators import social
+    from geopulse.operators.proximity import close_entry_pairs
+
+    rnd = random.Random(8)
+    points = [(i, rnd.gauss(-33.87, 0.003), rnd.gauss(151.21, 0.003)) for i in range(120) for _ in range(3)]
+    channels = {i: {i % 40} for i in range(118)} | {0: set(range(0, 100)), 1: set(range(30, 130))}
+    table = spark.createDataFrame(points, "actor long, lat double, lon double")
+    subs = spark.createDataFrame([(i, c) for i, own in channels.items() for c in own], "user_id long, channel long")
+    near = _brute(points, 1.0)
+    want = {(a, b, len(channels[a] & channels[b]), round(km, 9)) for (a, b), km in near.items() if channels.get(a, set()) & channels.get(b, set())}
+    found = social.nearby_subscribers(table, subs, 1.0, closest=True)
+    assert {(a, b, n, round(km, 9)) for a, b, n, km in found.collect()} == want
+    assert {tuple(r) for r in social.nearby_subscribers(table, subs, 1.0).collect()} == {w[:3] for w in want}
+    traits = subs.groupBy(F.col("user_id").alias("actor")).agg(F.collect_list("channel").alias("trait"))
+    met = close_entry_pairs(table, 1.0, traits=traits, common=lambda a, b: F.size(F.array_intersect(a, b)))
+    assert {(r["user_left"], r["user_right"], r["common"]) for r in met.collect()} == {w[:3] for w in want}
