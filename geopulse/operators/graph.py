@@ -77,16 +77,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = _persist(flagged.select("node", "sink", F.lit(1.0 / n).alias("score")))
     lost = ranks.where("sink").agg(F.sum("score")).first()[0] or 0.0
     while True:
-        contrib = links.join(ranks, links.src == ranks.node).groupBy("dst").agg(
+        # Merge joins: a broadcast would pass all nodes through the driver in every round.
+        contrib = links.join(ranks.hint("merge"), links.src == ranks.node).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("w")).alias("inflow")
         )
         base = (1.0 - damping) / n + damping * lost / n
         new = _persist(
-            flagged.join(contrib, flagged.node == contrib.dst, "left").select(
+            flagged.join(contrib.hint("merge"), flagged.node == contrib.dst, "left").select(
                 "node", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
             )
         )
-        stats = new.join(ranks.select("node", F.col("score").alias("old")), "node").agg(
+        stats = new.join(ranks.select("node", F.col("score").alias("old")).hint("merge"), "node").agg(
             F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("moved"),
             F.sum(F.when(F.col("sink"), F.col("score"))).alias("lost"),
         ).first()

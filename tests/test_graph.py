@@ -118,3 +118,21 @@ def test_long_chain_is_one_component(spark):
     got = dict(connected_components(nodes, undirected(edges)).collect())
     assert got == {**{i: 0 for i in range(1000)}, 2000: 2000, 2001: 2000, 3000: 3000}
     assert connected_components(nodes.limit(0), undirected(edges.where(F.lit(False)))).isEmpty()
+
+
+def test_pagerank_sends_no_table_through_the_driver(spark, monkeypatch):
+    from geopulse.operators import graph
+
+    plans, persist = [], graph._persist
+
+    def recorded(df):
+        out = persist(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "_persist", recorded)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in range(1, 5)], "node long")
+    graph.pagerank(nodes, edges, tol=0.1)
+    # The first three are written once, the others in every round.
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans[3:])
