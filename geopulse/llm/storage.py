@@ -1,17 +1,5 @@
 """Intermediate tables in the session's shared folder."""
 
-from __future__ import annotations
+from geopulse.session import stored
 
-from pyspark.sql import DataFrame
-
-from geopulse.session import scratch_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor repeats none of the work before them,
-    and Spark knows the table's true size when it chooses between broadcast and shuffle."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -197,6 +197,8 @@ def test_users_without_a_common_channel_leave_no_pair_to_shuffle(spark):
     near = _brute(points, 1.0)
     want = {(a, b, len(channels[a] & channels[b]), round(km, 9)) for (a, b), km in near.items() if channels.get(a, set()) & channels.get(b, set())}
     found = social.nearby_subscribers(table, subs, 1.0, closest=True)
+    # The pairs are found once, and what needs them twice reads them from files.
+    assert found.inputFiles()
     assert {(a, b, n, round(km, 9)) for a, b, n, km in found.collect()} == want
     assert {tuple(r) for r in social.nearby_subscribers(table, subs, 1.0).collect()} == {w[:3] for w in want}
     traits = subs.groupBy(F.col("user_id").alias("actor")).agg(F.collect_list("channel").alias("trait"))
