@@ -143,3 +143,11 @@ def test_user_streams_continue_after_a_stop_and_write_touched_users_only(spark,
         (1, "Alpha", "2022-03-01"), (2, "Alpha", "2022-03-01"), (3, "Beta", "2022-03-01")}
     _, newest = Versions(spark, f"{scratch}/now").parts()[-1]
     assert {r["user_id"] for r in spark.read.parquet(f"{scratch}/now/rows/{newest}").collect()} == {1, 2}
+
+
+def test_zone_counts_of_recommendations_read_the_pairs_once(spark, monkeypatch):
+    pairs = spark.createDataFrame([(2, 1, "A"), (3, 1, "A"), (3, 2, "B")], "user_left long, user_right long, zone_id string")
+    monkeypatch.setattr(marts, "recommendations", lambda *_: pairs)
+    found = marts.recommendations_per_zone(spark, "")
+    assert sorted(map(tuple, found.collect())) == [("A", 2, 3), ("B", 1, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
