@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 import builders as B
 import pytest
@@ -145,6 +146,21 @@ def test_user_streams_continue_after_a_stop_and_write_touched_users_only(spark,
     assert {r["user_id"] for r in spark.read.parquet(f"{scratch}/now/rows/{newest}").collect()} == {1, 2}
 
 
+def test_requested_refreshes_run_side_by_side(spark, scratch, monkeypatch):
+    requests = [(i, f"2022-03-0{i}", "7") for i in range(1, 5)]
+    spark.createDataFrame(requests, "request_id long, end_date string, depth string").write.parquet(f"{scratch}/mart_requests.parquet")
+    # Every refresh waits for another one to begin.
+    both = threading.Barrier(2, timeout=60)
+
+    def refresh(spark, events, cities, out_root, end_date, depth):
+        both.wait()
+        return [(mart, end_date, end_date.day) for mart in (marts.USER_MART, marts.ZONE_MART, marts.RECOMMENDATION_MART)]
+
+    monkeypatch.setattr(marts, "refresh", refresh)
+    found = marts.backfill_requested_marts(spark, scratch, f"{scratch}/out")
+    assert sorted(map(tuple, found.collect())) == [(i, "done", i, i, i) for i in range(1, 5)]
+
+
 def test_zone_counts_of_recommendations_read_the_pairs_once(spark, monkeypatch):
     pairs = spark.createDataFrame([(2, 1, "A"), (3, 1, "A"), (3, 2, "B")], "user_left long, user_right long, zone_id string")
     monkeypatch.setattr(marts, "recommendations", lambda *_: pairs)
