@@ -180,7 +180,7 @@ def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, wanted: np.nd
     return out
 
 
-def train(weights: Weights, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray, rate: float = 0.02,
+def train(weights: Weights, inputs: np.ndarray, targets: np.ndarray, wanted: np.ndarray, rate: float = 0.05,
           batch: int = 128, least_steps: int = 400, most_passes: int = 8, seed: int = 3) -> Weights:
     """The weights after a pass over all windows in random order, by Adam with a falling rate. Where there
     are few windows, they are read again until ``least_steps`` are done,

@@ -6,9 +6,8 @@ A text is its words, with A-Z in lower case, and an end. Two models score it:
 * a causal self-attention model over subword ids (:mod:`geopulse.llm.attention`). It tells the most
   frequent subwords apart; the others share one code, and are told apart by their frequency.
 
-Frequencies of words and subwords come from all these texts, and the attention model from a fixed share
-of them, so both grow with the corpus. The share is dealt into groups. In each round every group goes on
-from the same weights, and the mean of what they reach is where the next round starts.
+Both learn from all these texts. For the attention model they are dealt into groups. In each round every
+group goes on from the same weights, and the mean of what they reach is where the next round starts.
 
 Words that make up a large part of the corpus are few; their counts go to every task. For the others,
 each occurrence is joined with its word's count. No text is shuffled to be scored.
@@ -36,9 +35,10 @@ END = ""
 FREQUENT = 1 / 300_000
 # Subwords told apart by the attention model, less one: a square number.
 CODES = 32**2
-# Texts that the attention model learns from: this share, but at least LEAST_TEXTS (or all).
-LEARNED_SHARE, LEAST_TEXTS = 0.02, 2_500
-ROUNDS = 3
+# Texts of a group that the attention model learns from, at least (or all).
+LEAST_TEXTS = 2_500
+# Rounds of learning, and how many there are at most where the texts are few.
+ROUNDS, MOST_ROUNDS = 3, 10
 
 
 class Subwords:
@@ -129,26 +129,33 @@ def code_table(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return code, rare, np.bincount(code, weights=total + 0.01, minlength=CODES) + 0.01
 
 
-def train_weights(texts: DataFrame, vocabulary: str, code: np.ndarray, weights: attention.Weights) -> attention.Weights:
-    """Weights after :data:`ROUNDS` rounds over ``texts``, rows of ``doc_id, text``. The first round, in which
-    the weights are still random, reads one group only; the others read every group."""
+def rounds_of(texts: DataFrame) -> list[DataFrame]:
+    """For each round of learning the texts that it reads, with the ``part`` that they are learned in; together
+    all of ``texts``, rows of ``doc_id, text``. The first round, in which the weights are still random, reads
+    part of one group, and the others read every group, each text once. A single group is read as a whole in
+    every round, and the more often the smaller it is."""
     number = texts.count()
-    chosen = min(number, max(LEAST_TEXTS, int(number * LEARNED_SHARE)))
-    if not chosen:
-        return weights
-    groups = max(1, chosen // LEAST_TEXTS)
+    if not number:
+        return []
+    groups, later = number // LEAST_TEXTS, ROUNDS - 1
+    if groups < 2:
+        whole = stored(texts.select("text", F.lit(0).cast("long").alias("part")), "learned")
+        return [whole] * max(ROUNDS, min(MOST_ROUNDS, 2 * LEAST_TEXTS // number))
     # By id and text, so that copies of a text go to different groups.
-    drawn = F.xxhash64("doc_id", "text")
-    dealt = texts.where(F.pmod(drawn, F.lit(1 << 40)) < int((1 << 40) * min(1.0, chosen / number)))
-    dealt = stored(dealt.select("text", F.pmod(F.xxhash64(drawn), F.lit(groups * ROUNDS)).alias("part")), "learned")
-    names = sorted(weights)
-    for turn in range(ROUNDS):
-        now = dealt.where(F.col("part") == 0 if turn == 0 else F.col("part") % ROUNDS == turn)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups * later))
+    dealt = stored(texts.select("text", part.alias("part")), "learned")
+    return [dealt.where("part = 0"), *(dealt.where(F.col("part") % later == turn) for turn in range(later))]
+
+
+def train_weights(texts: DataFrame, vocabulary: str, code: np.ndarray, weights: attention.Weights) -> attention.Weights:
+    """Weights after all rounds over ``texts`` (see :func:`rounds_of`)."""
+    names, rounds, reached = sorted(weights), rounds_of(texts), []
+    for turn, now in enumerate(rounds):
 
         def learn(rows: pd.DataFrame) -> pd.DataFrame:
             ids, size = subwords(vocabulary).of_texts(split_words(pa.array(rows["text"].tolist(), pa.string())))
             inputs, targets, wanted, _ = attention.windows(code[ids], size, CODES)
-            found = attention.train(weights, inputs, targets, wanted)
+            found = attention.train(weights, inputs, targets, wanted, seed=turn)
             return pd.DataFrame({"weights": [np.concatenate([found[n].ravel() for n in names]).astype(float)]})
 
         trained = now.groupBy("part").applyInPandas(learn, "weights array<double>")
@@ -157,7 +164,10 @@ def train_weights(texts: DataFrame, vocabulary: str, code: np.ndarray, weights:
             cuts = np.cumsum([weights[n].size for n in names])[:-1]
             parts = np.split(mean.iloc[:, 1].to_numpy(np.float32), cuts)
             weights = {n: part.reshape(weights[n].shape) for n, part in zip(names, parts)}
-    return weights
+            reached.append(weights)
+    # Many rounds over the same few texts end a little apart; their mean is better than the last one.
+    last = reached[ROUNDS + 1 :] if len(rounds) > ROUNDS + 1 else []
+    return {n: np.mean([w[n] for w in last], axis=0) for n in names} if last else weights
 
 
 def fit(texts: DataFrame, vocabulary: str) -> tuple[LanguageModel, DataFrame]:

@@ -62,6 +62,14 @@ def test_nothing_to_learn_from(spark, tokenizers):
     assert language_model.score_documents(spark, docs.limit(0), vocabulary).isEmpty()
 
 
+def test_every_text_is_learned_from(spark, monkeypatch):
+    texts = spark.range(400).selectExpr("id as doc_id", "concat('made up ', id) as text")
+    for least in (20, 1_000):
+        monkeypatch.setattr(language_model, "LEAST_TEXTS", least)
+        read = Counter(r["text"] for now in language_model.rounds_of(texts)[1:] for r in now.collect())
+        assert len(read) == 400 and len(set(read.values())) == 1
+
+
 def test_every_code_is_predicted_once_and_causally():
     rng = np.random.default_rng(1)
     weights = attention.new_weights(rng.random((4, 4)) + 0.1)
