@@ -1,6 +1,7 @@
 """Hand-built cases with known answers: distances, time zones, streaks, marts, recommendations."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from geopulse.operators import activity, mobility, social
 from geopulse.operators.nearest import nearest_city
 from geopulse.plans import common
 from geopulse.plans.marts import build_user_mart
+from geopulse.sources.cities import RAW_CITY_SCHEMA, normalize_cities
 
 
 @pytest.mark.parametrize(
@@ -56,6 +58,23 @@ def test_nearest_town_matches_brute_force(spark):
         assert got[k] == (best[1], best[0])
 
 
+def test_nearest_town_ties_after_rounding_go_to_lower_id(spark):
+    # The second town's centre lies less than half a millimetre nearer, which rounding to micro-kilometres hides.
+    close = [("1", "Near", "-30,0", "150,0", "Australia/Sydney"), ("2", "Nearer", "-30,000000000001", "150,0", "Australia/Perth")]
+    towns = normalize_cities(spark.createDataFrame(close, RAW_CITY_SCHEMA))
+    pts = spark.createDataFrame([(1, -31.0, 150.0), (2, -30.5, 150.3)], "k int, lat double, lon double")
+    assert {r["k"]: r["city"] for r in nearest_city(pts, towns).collect()} == {1: "Near", 2: "Near"}
+
+
+def test_locating_events_is_compiled(spark, capsys):
+    """The virtual machine interprets methods above 8,000 bytes, which takes ten times as long."""
+    towns = [(str(i), f"T{i}", f"-{10 + i},5", f"{115 + i},5", "Australia/Sydney") for i in range(24)]
+    pts = spark.range(9).selectExpr("-20.0d - id as lat", "130.0d + id as lon")
+    nearest_city(pts, normalize_cities(spark.createDataFrame(towns, RAW_CITY_SCHEMA))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
+
+
 def test_empty_town_table_gives_no_rows(spark):
     pts = spark.createDataFrame([(1, -30.0, 150.5)], "k int, lat double, lon double")
     assert nearest_city(pts, B.towns(spark, [])).count() == 0
@@ -189,8 +208,6 @@ def test_decimal_comma_and_bad_coordinate(spark):
 def test_nearest_town_with_a_large_town_table(spark):
     import random
 
-    from geopulse.sources.cities import RAW_CITY_SCHEMA, normalize_cities
-
     rnd = random.Random(9)
     towns = [(str(i), f"T{i}", f"{rnd.uniform(-40, -10):.4f}".replace(".", ","),
               f"{rnd.uniform(115, 155):.4f}".replace(".", ","), "Australia/Sydney") for i in range(1, 301)]
