@@ -204,3 +204,21 @@ def test_users_without_a_common_channel_leave_no_pair_to_shuffle(spark):
     traits = subs.groupBy(F.col("user_id").alias("actor")).agg(F.collect_list("channel").alias("trait"))
     met = close_entry_pairs(table, 1.0, traits=traits, common=lambda a, b: F.size(F.array_intersect(a, b)))
     assert {(r["user_left"], r["user_right"], r["common"]) for r in met.collect()} == {w[:3] for w in want}
+
+
+def test_wider_cells_find_every_close_point_with_fewer_copies(spark):
+    from geopulse.operators.proximity import grid_points, probe_points
+
+    rnd = random.Random(3)
+    centres = [(-33.87, 151.21), (0.0, 179.9995), (89.995, 10.0), (-89.999, -120.0)]
+    rows = [(i, c[0] + rnd.uniform(-0.005, 0.005), (c[1] + rnd.uniform(-0.03, 0.03) + 180) % 360 - 180) for i in range(200) for c in [centres[i % 4]]]
+    rows = [(i, max(-90.0, min(90.0, lat)), lon) for i, lat, lon in rows]
+    close = {(a, b) for a, la, lo in rows for b, lb, lob in rows if a < b and haversine_km_py(la, lo, lb, lob) <= 1.0}
+    points = spark.createDataFrame(rows, "actor long, lat double, lon double")
+    copies = {}
+    for wide in (1, 2, 3):
+        probe = probe_points(points, 1.0, half=True, wide=wide).select(F.col("actor").alias("other"), "__band", "__cell").cache()
+        met = grid_points(points, 1.0, wide=wide).join(probe, ["__band", "__cell"]).where("actor != other")
+        assert close <= {(min(r["actor"], r["other"]), max(r["actor"], r["other"])) for r in met.collect()}
+        copies[wide] = probe.where("other % 4 = 0").count()
+    assert copies[2] < 0.7 * copies[1] and copies[3] < copies[2]
