@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from geopulse.operators.activity import ZONE_MEASURES
 from geopulse.operators.nearest import nearest_city
 from geopulse.operators.timeline import with_previous
 from geopulse.plans import common
-from geopulse.session import scratch_dir
+from geopulse.session import scratch_dir, stored
 from geopulse.sources.sinks import read_existing
 from geopulse.sources.versions import Versions, latest, new_part
 
@@ -231,6 +233,10 @@ HISTORY = T.StructType(
 )
 
 
+# Runs whose recommendations are made side by side: many steps are too small to keep a cluster busy.
+RUNS_AT_ONCE = 3
+
+
 def weekly_run_dates(first="2022-02-06", last="2022-04-03") -> list[_dt.date]:
     d, end, out = parse_day(first), parse_day(last), []
     while d <= end:
@@ -247,27 +253,30 @@ def recommendation_history_merge(spark: SparkSession, root: str, out_root: str |
 
     After each run the whole history is written as a new version folder named for the run
     date; the next run reads the previous version. Re-running a date whose version exists
-    changes nothing, so a restart resumes after the last finished run."""
+    changes nothing, so a restart resumes after the last finished run. Recommendations of
+    several runs are made side by side, and merged in order."""
     out_root = out_root or scratch_dir(spark, "recommendation-history")
     cities = common.cities(spark, root)
+    versions = T.StructType(HISTORY.fields + [T.StructField("after", T.DateType())])
+    merged_runs = {r["after"] for r in _read_or_empty(spark, f"{out_root}/history", versions).select("after").distinct().collect()}
+
+    def recommended(run: _dt.date) -> DataFrame:
+        pairs = social.recommend_friends(common.events(spark, root, run, depth), cities, radius_km, run)
+        return stored(pairs.select("user_left", "user_right", F.lit(run).alias("run")), "recommended")
+
     previous = spark.createDataFrame([], HISTORY)
-    for run in weekly_run_dates(first_run, last_run):
-        version = f"{out_root}/history/after={run}"
-        versions = T.StructType(HISTORY.fields + [T.StructField("after", T.DateType())])
-        existing = _read_or_empty(spark, f"{out_root}/history", versions)
-        if not existing.where(F.col("after") == F.lit(run)).isEmpty():
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        runs = weekly_run_dates(first_run, last_run)
+        found = {run: pool.submit(inheritable_thread_target(spark)(recommended), run) for run in runs if run not in merged_runs}
+        for run in runs:
+            version = f"{out_root}/history/after={run}"
+            if run in found:
+                merged = previous.join(found[run].result(), ["user_left", "user_right"], "full").select(
+                    "user_left", "user_right",
+                    F.coalesce("first_run", "run").alias("first_run"),
+                    F.coalesce("run", "last_run").alias("last_run"),
+                    (F.coalesce("runs", F.lit(0)) + F.when(F.col("run").isNotNull(), 1).otherwise(0)).cast("bigint").alias("runs"),
+                )
+                merged.write.mode("overwrite").parquet(version)
             previous = spark.read.schema(HISTORY).parquet(version)
-            continue
-        ev = common.events(spark, root, run, depth)
-        recs = social.recommend_friends(ev, cities, radius_km, run).select(
-            "user_left", "user_right", F.lit(run).alias("run")
-        )
-        merged = previous.join(recs, ["user_left", "user_right"], "full").select(
-            "user_left", "user_right",
-            F.coalesce("first_run", "run").alias("first_run"),
-            F.coalesce("run", "last_run").alias("last_run"),
-            (F.coalesce("runs", F.lit(0)) + F.when(F.col("run").isNotNull(), 1).otherwise(0)).cast("bigint").alias("runs"),
-        )
-        merged.write.mode("overwrite").parquet(version)
-        previous = spark.read.schema(HISTORY).parquet(version)
     return previous

@@ -167,3 +167,22 @@ def test_zone_counts_of_recommendations_read_the_pairs_once(spark, monkeypatch):
     found = marts.recommendations_per_zone(spark, "")
     assert sorted(map(tuple, found.collect())) == [("A", 2, 3), ("B", 1, 2)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_recommendations_of_several_runs_are_made_side_by_side(spark, scratch, monkeypatch):
+    import threading
+
+    from geopulse.plans import incremental
+
+    together = threading.Barrier(3, timeout=120)
+
+    def recommend(events, cities, radius_km, run):
+        together.wait()
+        return spark.createDataFrame([(2, 1), (run.month + 2, 2)], "user_left long, user_right long")
+
+    monkeypatch.setattr(incremental.common, "events", lambda *_: None)
+    monkeypatch.setattr(incremental.common, "cities", lambda *_: None)
+    monkeypatch.setattr(incremental.social, "recommend_friends", recommend)
+    found = incremental.recommendation_history_merge(spark, "", scratch, "2022-02-20", "2022-03-27").collect()
+    seen = {(r["user_left"], r["user_right"]): (str(r["first_run"]), str(r["last_run"]), r["runs"]) for r in found}
+    assert seen == {(2, 1): ("2022-02-20", "2022-03-27", 6), (4, 2): ("2022-02-20", "2022-02-27", 2), (5, 2): ("2022-03-06", "2022-03-27", 4)}
