@@ -16,7 +16,7 @@ from geopulse.operators import graph, mobility, social
 from geopulse.operators.nearest import nearest_city
 from geopulse.operators.timeline import with_previous
 from geopulse.plans import common
-from geopulse.session import work_dir
+from geopulse.session import stored, work_dir
 
 
 # Next town -------------------------------------------------------------------------------
@@ -61,6 +61,8 @@ def stationary_distribution(transitions: DataFrame, tol: float = 1e-13, max_roun
     than ``tol``. The matrix is towns x towns, bounded by the dimension, not by the log."""
     spark = transitions.sparkSession
     work_dir(spark)
+    # At most one row for two towns, read several times below; finding them takes the whole log.
+    transitions = stored(transitions.select("from_city", "to_city", "transitions"), "transitions")
     towns = transitions.select(F.col("from_city").alias("city")).union(
         transitions.select(F.col("to_city").alias("city"))
     ).distinct().checkpoint(eager=True)
@@ -98,6 +100,8 @@ def travel_stationary_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Long-run share of time in each town implied by users' town-to-town moves, next to each
     town's share of observed visits."""
     located = common.located_messages(common.events(spark, root), common.cities(spark, root))
+    # Moves and visits both come from these rows, so the nearest towns are searched once.
+    located = stored(located.select("user_id", "ts", "city_id", "city"), "located")
     trans = mobility.city_transitions(located)
     pi = stationary_distribution(trans)
     visits = mobility.city_visits(located).groupBy("city").agg(F.count(F.lit(1)).alias("visits"))

@@ -100,3 +100,18 @@ def test_hotspots_are_dense_and_within_the_log(spark, root):
     assert all(c["events"] >= 20 * 1 for c in clusters)
     assert sum(c["events"] for c in clusters) <= positioned
     assert len({c["cluster_id"] for c in clusters}) == len(clusters)
+
+
+def test_stationary_distribution_finds_moves_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [("Alpha", "Beta", 2), ("Beta", "Alpha", 1), ("Beta", "Gamma", 1)]
+    moves = spark.createDataFrame(rows, "from_city string, to_city string, transitions long")
+    shares = models.stationary_distribution(moves.mapInPandas(counted, moves.schema)).collect()
+    assert sum(r["share"] for r in shares) == pytest.approx(1.0) and len(shares) == 3
+    assert seen.value == len(rows)
