@@ -175,18 +175,24 @@ def registration_retention(spark: SparkSession, root: str) -> DataFrame:
 
 # A letter or digit, and the letters, digits and combining marks that follow it.
 WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+# Messages whose words one task tells apart, about.
+TASK_MESSAGES = 200_000
 
 
 def trending_words(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """What each town starts talking about: per week the ``top`` words whose number of users rose
     most since the week before.
 
-    Users are counted in two steps, so a word that everybody uses is spread over many tasks. A
-    week's counts also serve as the next week's comparison, so messages are read once."""
+    Messages are dealt by user, town and week before they are split, over more tasks the more there are: each
+    task tells the words of a bounded number of messages apart, and a word that everybody uses is counted by
+    many tasks. A week's counts also serve as the next week's comparison."""
     said = dated_messages(common.events(spark, root)).where(F.col("message").isNotNull())
     located = nearest_city(said.select("message_from", "ts", "lat", "lon", "message"), common.cities(spark, root))
+    own = ["city", "week", "message_from"]
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-said.count() // TASK_MESSAGES))
+    dealt = located.select("city", week_start("ts").alias("week"), "message_from", "message").repartition(tasks, *own)
     words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(WORD), F.lit(0)))
-    used = located.select("city", week_start("ts").alias("week"), "message_from", F.explode(words).alias("word")).distinct()
+    used = dealt.select(*own, F.explode(words).alias("word")).distinct()
     counts = used.groupBy("city", "week", "word").agg(F.count(F.lit(1)).alias("n"))
     none = F.lit(0).cast("bigint")
     both = counts.select("city", "word", F.inline(F.array(
